@@ -47,3 +47,17 @@ def land(df: DataFrame, folder: str, format: str, *, min_files: int = 1, line_se
          mode: str = "errorifexists") -> int:
     """Write rows as landing files (headed CSV, JSON lines or Parquet) into ``folder``."""
     return export_table(file_count(df, min_files), Sink.files(format, folder, line_sep=line_sep), mode=mode)
+
+
+def attach_feeds(spark: SparkSession, ws: WorkSpace, source_dir: str, names: tuple[str, ...]) -> None:
+    """Expose feed files as tables of the work database, without copying them."""
+    from dockyard.session import quote_ident, sql_string
+
+    for name in names:
+        location = f"{source_dir.rstrip('/')}/{name}.parquet"
+        spark.sql(f"CREATE TABLE {quote_ident(ws.table(name))} USING parquet LOCATION '{sql_string(location)}'")
+
+
+def report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small outcome table (one row per step or table, never per data row)."""
+    return spark.createDataFrame(rows, schema)

@@ -1,0 +1,94 @@
+"""Loading the raw feeds from landing folders into typed tables.
+
+Each job lands a feed as files the way upstream exporters deliver them, then
+loads the landing folder with the library's loader and returns the table.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockyard import schemas
+from dockyard.errors import LoadError
+from dockyard.jobs.common import land, read_feed, report, work_space
+from dockyard.sources.load import load_table
+
+# Trip exports before this day came from a Windows exporter with CRLF line ends.
+CRLF_EXPORTER_UNTIL = _dt.datetime(2025, 6, 1)
+
+MODES_REPORT = "mode string, failed boolean, n_rows bigint"
+
+# A feed loaded as-is equals the feed itself.
+LOAD_TRIPS_CSV_SQL = "SELECT * FROM trips"
+LOAD_RIDERS_JSON_SQL = "SELECT * FROM riders"
+LOAD_STATUS_PARQUET_SQL = "SELECT * FROM station_status"
+LOAD_TRIPS_PARTITIONED_SQL = "SELECT *, CAST(start_time AS DATE) AS start_date FROM trips"
+
+
+def land_trips_csv(trips: DataFrame, folder: str, *, files_per_style: int = 2) -> None:
+    """Land trips as headed CSV: older exports with CRLF line ends, newer with LF."""
+    older = F.col("recorded_at") < F.lit(CRLF_EXPORTER_UNTIL)
+    land(trips.where(older), folder, "csv", min_files=files_per_style, line_sep="\r\n")
+    land(trips.where(~older), folder, "csv", min_files=files_per_style, line_sep="\n", mode="append")
+
+
+def load_trips_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip CSV files (LF and CRLF) loaded into a typed table, every value kept."""
+    ws = work_space(spark, "load_trips_csv")
+    landing = ws.path("landing", "trips")
+    land_trips_csv(read_feed(spark, source_dir, "trips"), landing)
+    return load_table(spark, landing, ws.table("trips"), format="csv", schema=schemas.TRIPS)
+
+
+def load_riders_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rider profile versions from JSON-lines files, every version and repeat kept."""
+    ws = work_space(spark, "load_riders_json")
+    landing = ws.path("landing", "riders")
+    land(read_feed(spark, source_dir, "riders"), landing, "json", min_files=3)
+    return load_table(spark, landing, ws.table("riders"), format="json", schema=schemas.RIDERS)
+
+
+def load_status_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dock snapshot Parquet files loaded with the column types stored in them."""
+    ws = work_space(spark, "load_status_parquet")
+    landing = ws.path("landing", "station_status")
+    land(read_feed(spark, source_dir, "station_status"), landing, "parquet", min_files=3)
+    return load_table(spark, landing, ws.table("station_status"), format="parquet")
+
+
+def load_trips_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips loaded into a table partitioned by start_date, the date of start_time."""
+    ws = work_space(spark, "load_trips_partitioned")
+    landing = ws.path("landing", "trips")
+    land(read_feed(spark, source_dir, "trips"), landing, "csv", min_files=4)
+    return load_table(
+        spark, landing, ws.table("trips"), format="csv", schema=schemas.TRIPS,
+        derived={"start_date": F.to_date("start_time")}, partition_by=["start_date"],
+    )
+
+
+def load_attempt(spark: SparkSession, table: str, **load_kwargs) -> tuple[bool, str]:
+    """Run one load; (failed, error text).  Only load errors count as failures."""
+    try:
+        load_table(spark, table=table, **load_kwargs)
+    except LoadError as exc:
+        return True, str(exc)
+    return False, ""
+
+
+def load_write_modes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A second load into an existing table with no mode, with append, with overwrite."""
+    ws = work_space(spark, "load_write_modes")
+    landing = ws.path("landing", "stations")
+    land(read_feed(spark, source_dir, "stations"), landing, "csv", min_files=1)
+    table = ws.table("stations")
+    kw = dict(path=landing, format="csv", schema=schemas.STATIONS)
+    load_table(spark, table=table, **kw)
+    rows = []
+    for label, mode in (("default", None), ("append", "append"), ("overwrite", "overwrite")):
+        failed, _ = load_attempt(spark, table, mode=mode, **kw)
+        rows.append((label, failed, spark.table(table).count()))
+    return report(spark, rows, MODES_REPORT)

@@ -11,7 +11,8 @@ literals intact, so no statement splitting is done here.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,51 @@ from pyspark.sql import DataFrame, SparkSession
 from dockyard.errors import StatementError
 
 
-def run_sql(spark: SparkSession, statements: Sequence[str], *, args: Mapping[str, Any] | None = None) -> DataFrame:
+@contextmanager
+def in_database(spark: SparkSession, database: str | None) -> Iterator[None]:
+    """Resolve unqualified names in ``database`` for the duration, then restore."""
+    if database is None:
+        yield
+        return
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def run_sql(
+    spark: SparkSession,
+    statements: Sequence[str],
+    *,
+    args: Mapping[str, Any] | None = None,
+    database: str | None = None,
+) -> DataFrame:
     """Run ``statements`` in order and return the last one's DataFrame.
 
     ``args`` are named parameters (``:name`` in the text), bound by Spark, not
-    pasted into the text.  DDL and DML statements run when called; a final
-    query stays lazy.
+    pasted into the text.  ``database`` resolves unqualified table names.  DDL
+    and DML statements run when called; a final query stays lazy (its names
+    are resolved at once, so it keeps reading the tables it named).
     """
     if isinstance(statements, str):
         raise TypeError("pass a list of statements; use run_script for a script text")
     if not statements:
         raise ValueError("no statement to run")
     result = None
-    for i, stmt in enumerate(statements, start=1):
-        try:
-            result = spark.sql(stmt, args=dict(args)) if args else spark.sql(stmt)
-        except Exception as exc:
-            raise StatementError(i, stmt, exc) from exc
+    with in_database(spark, database):
+        for i, stmt in enumerate(statements, start=1):
+            try:
+                result = spark.sql(stmt, args=dict(args)) if args else spark.sql(stmt)
+            except Exception as exc:
+                raise StatementError(i, stmt, exc) from exc
     return result
 
 
 def read_script(spark: SparkSession, path: str) -> str:
     """The text of a script file on any Hadoop-compatible file system."""
-    rows = spark.read.option("wholetext", "true").text(path).collect()
+    rows = spark.read.text(path, wholetext=True).collect()
     if len(rows) != 1:
         raise ValueError(f"expected one script file at {path}, found {len(rows)}")
     return rows[0].value
@@ -53,6 +76,7 @@ def run_script(
     *,
     args: Mapping[str, Any] | None = None,
     is_path: bool = True,
+    database: str | None = None,
 ) -> DataFrame:
     """Run a script (a file path, or the text with ``is_path=False``).
 
@@ -62,7 +86,14 @@ def run_script(
     if not text.strip():
         raise ValueError("empty script")
     body = f"BEGIN\n{text}\nEND"
-    try:
-        return spark.sql(body, args=dict(args)) if args else spark.sql(body)
-    except Exception as exc:
-        raise StatementError(0, text, exc) from exc
+    with in_database(spark, database):
+        try:
+            return spark.sql(body, args=dict(args)) if args else spark.sql(body)
+        except Exception as exc:
+            raise StatementError(0, text, exc) from exc
+
+
+def write_script(spark: SparkSession, text: str, folder: str) -> str:
+    """Store a script as one text file in ``folder`` (shared storage); returns the folder."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(folder)
+    return folder

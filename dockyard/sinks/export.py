@@ -11,6 +11,7 @@ can leave some partitions written.  ``overwrite`` is the safe choice for reruns.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,7 +63,9 @@ def export_table(
     check_types(out, sink)
     if sink.is_jdbc and not sink.table:
         raise ValueError("a JDBC sink needs a table name")
-    obs = Observation("dockyard_export")
+    # A fresh name per export: metrics of a refused export never arrive, and a
+    # reused name would make the next export wait for them.
+    obs = Observation(f"export_{uuid.uuid4().hex}")
     counted = out.observe(obs, F.count(F.lit(1)).alias("n_rows"))
     try:
         if sink.is_jdbc:
