@@ -1,4 +1,4 @@
-"""Shared steps of the bike-share jobs: reading feeds, work space, landing."""
+"""Shared steps of the bike-share jobs: reading feeds, a run's work space, reports."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockyard.session import create_database, new_run_dir, unique_name
-from dockyard.sinks.export import export_table
-from dockyard.sinks.sink import Sink
+from dockyard.session import create_database, new_run_dir, quote_ident, sql_string, unique_name
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -36,23 +34,8 @@ def work_space(spark: SparkSession, label: str) -> WorkSpace:
     return WorkSpace(root=root, database=db)
 
 
-def file_count(df: DataFrame, min_files: int) -> DataFrame:
-    """At least ``min_files`` output files; large inputs keep their own split."""
-    if df.rdd.getNumPartitions() >= min_files:
-        return df
-    return df.repartition(min_files)
-
-
-def land(df: DataFrame, folder: str, format: str, *, min_files: int = 1, line_sep: str = "\n",
-         mode: str = "errorifexists") -> int:
-    """Write rows as landing files (headed CSV, JSON lines or Parquet) into ``folder``."""
-    return export_table(file_count(df, min_files), Sink.files(format, folder, line_sep=line_sep), mode=mode)
-
-
 def attach_feeds(spark: SparkSession, ws: WorkSpace, source_dir: str, names: tuple[str, ...]) -> None:
     """Expose feed files as tables of the work database, without copying them."""
-    from dockyard.session import quote_ident, sql_string
-
     for name in names:
         location = f"{source_dir.rstrip('/')}/{name}.parquet"
         spark.sql(f"CREATE TABLE {quote_ident(ws.table(name))} USING parquet LOCATION '{sql_string(location)}'")

@@ -2,15 +2,20 @@
 
 * latest trip version per trip, current rider profile per account and latest
   dock snapshot per station, whatever order the records arrived in;
+* keeping a current-trips or current-riders table up to date by merging
+  delivery batches into it, in any order and with replays;
 * trip records naming unknown stations, bikes or riders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockyard.jobs.common import read_feed
 from dockyard.operators.latest import latest_by_join_sql, latest_versions
+from dockyard.operators.merge import merge_latest
 from dockyard.operators.references import MISSING_REFERENCES_SQL, missing_references
 
 LATEST_TRIP_VERSIONS_SQL = latest_by_join_sql("trips", "trip_id", "recorded_at")
@@ -38,3 +43,23 @@ def trip_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every trip record and check where a named station, bike or rider is unknown."""
     refs = {name: read_feed(spark, source_dir, name) for name in ("stations", "bikes", "riders")}
     return missing_references(read_feed(spark, source_dir, "trips"), refs)
+
+
+def upsert_trip_deliveries(spark: SparkSession, table: str, batches: Iterable[DataFrame]) -> DataFrame:
+    """Merge trip delivery batches, one after another, into ``table`` keyed by trip_id.
+
+    Each trip keeps the version with the latest ``recorded_at`` whatever order
+    the batches come in; a replayed batch changes nothing.
+    """
+    for batch in batches:
+        merge_latest(spark, table, batch, "trip_id", "recorded_at")
+    return spark.table(table)
+
+
+def merge_rider_changes(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
+    """Upsert rider profile changes into ``table`` by rider_id, newest version winning.
+
+    New accounts are inserted; a change older than the stored version of its
+    account is ignored, so applying the same changes twice is a no-op.
+    """
+    return merge_latest(spark, table, changes, "rider_id", "updated_at")

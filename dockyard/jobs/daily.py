@@ -1,6 +1,6 @@
-"""Daily station activity: the flagship land -> load -> transform -> export run.
+"""Daily station activity: the flagship load -> transform -> export run.
 
-Trip records are landed as headed CSV files, loaded into a typed table
+Trip records landed as headed CSV files are loaded into a typed table
 (malformed records fail the load), summarised per start day and start station
 by one SQL statement, exported as Parquet and read back from the export.
 """
@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockyard import schemas
-from dockyard.jobs.common import land, read_feed, work_space
+from dockyard.jobs.feeds import load_trips_csv
 from dockyard.plans.sql import run_sql
+from dockyard.session import quote_ident
 from dockyard.sinks.export import export_table
 from dockyard.sinks.sink import Sink
-from dockyard.sources.load import load_table
 
 # Per (start day, start station): records, distinct trips, bikes and riders.
 # COUNT(DISTINCT) is planned as an aggregation on (keys, value) followed by a
@@ -36,16 +35,21 @@ DAILY_STATION_TRIPS_SQL = DAILY_STATION_TRIPS_SELECT.format(trips="trips")
 
 
 def daily_station_trips_statement(trips_table: str, target_table: str) -> str:
-    return f"CREATE TABLE {target_table} USING parquet AS " + DAILY_STATION_TRIPS_SELECT.format(trips=trips_table)
-
-
-def daily_station_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land trips as CSV, load, summarise with SQL, export as Parquet, read back."""
-    ws = work_space(spark, "daily_station_trips")
-    landing = ws.path("landing", "trips")
-    land(read_feed(spark, source_dir, "trips"), landing, "csv", min_files=4)
-    load_table(spark, landing, ws.table("trips"), format="csv", schema=schemas.TRIPS)
-    run_sql(spark, [daily_station_trips_statement(ws.table("trips"), ws.table("daily_station_trips"))])
-    out = ws.path("export", "daily_station_trips")
-    export_table(spark.table(ws.table("daily_station_trips")), Sink.files("parquet", out))
-    return spark.read.parquet(out)
+    return (
+        f"CREATE TABLE {quote_ident(target_table)} USING parquet AS "
+        + DAILY_STATION_TRIPS_SELECT.format(trips=quote_ident(trips_table))
+    )
+
+
+def daily_station_trips(spark: SparkSession, landing: str, database: str, export_folder: str) -> DataFrame:
+    """Load the landed trip CSV files, summarise with SQL, export as Parquet, read back.
+
+    ``database`` receives the ``trips`` and ``daily_station_trips`` tables;
+    ``export_folder`` must not exist yet.
+    """
+    trips = f"{database}.trips"
+    summary = f"{database}.daily_station_trips"
+    load_trips_csv(spark, landing, trips)
+    run_sql(spark, [daily_station_trips_statement(trips, summary)])
+    export_table(spark.table(summary), Sink.files("parquet", export_folder))
+    return spark.read.parquet(export_folder)

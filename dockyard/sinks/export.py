@@ -135,3 +135,26 @@ def export_tables(
             raise ExportTablesError(name, report + [failed] + rest, exc) from None
         report.append({"table_name": name, "status": "exported", "n_rows": n})
     return spark.createDataFrame([(r["table_name"], r["n_rows"]) for r in report], REPORT_SCHEMA)
+
+
+GUARD_REPORT_SCHEMA = "column_name string, spark_type string, accepted boolean"
+
+
+def guard_report(spark: SparkSession, df: DataFrame, sink: Sink) -> DataFrame:
+    """``(column_name, spark_type, accepted)`` per column of ``df``, in column order.
+
+    The same check :func:`export_table` runs before writing; computed from the
+    schema alone, so it reads no rows.
+    """
+    from dockyard.sinks.typeguard import type_report
+
+    rows = [(name, ddl, ok) for name, ddl, ok, _ in type_report(df.schema, sink)]
+    return spark.createDataFrame(rows, GUARD_REPORT_SCHEMA)
+
+
+def destination_rows(spark: SparkSession, sink: Sink) -> int | None:
+    """Rows held by a destination, or None when it does not exist."""
+    try:
+        return read_back(spark, sink).count()
+    except Exception:
+        return None

@@ -54,6 +54,19 @@ def scan_files(spark: SparkSession, path: str, glob: str = "*.*") -> DataFrame:
     )
 
 
+def file_digests(spark: SparkSession, path: str, glob: str = "*.*") -> DataFrame:
+    """A manifest of landed files: ``file_name, n_bytes, content_md5``.
+
+    The MD5 is taken over the raw bytes, in the executors, so the manifest
+    shows exactly what a load would read; nothing is decoded.
+    """
+    return scan_files(spark, path, glob).select(
+        "file_name",
+        F.col("length").alias("n_bytes"),
+        F.md5("content").alias("content_md5"),
+    )
+
+
 def landed_paths(spark: SparkSession, path: str, glob: str = "*.*") -> list[str]:
     """Sorted paths of the landed files (names only; no file content is read).
 
