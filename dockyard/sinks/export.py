@@ -66,7 +66,8 @@ def export_table(
     # A fresh name per export: metrics of a refused export never arrive, and a
     # reused name would make the next export wait for them.
     obs = Observation(f"export_{uuid.uuid4().hex}")
-    counted = out.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+    markers = marker_collisions(out, sink)
+    counted = out.observe(obs, F.count(F.lit(1)).alias("n_rows"), *markers.values())
     try:
         if sink.is_jdbc:
             counted.write.format("jdbc").options(**jdbc_options(sink)).mode(m).save()
@@ -79,7 +80,29 @@ def export_table(
             writer.save(sink.path)
     except Exception as exc:
         raise ExportError(f"export to {sink.describe()} failed: {sink.scrub(str(exc))[:1500]}") from None
-    return int(obs.get.get("n_rows", 0))
+    metrics = obs.get
+    clashing = [name for name in markers if metrics.get(f"marker_{name}")]
+    if clashing:
+        raise ExportError(
+            f"export to {sink.describe()} wrote values equal to the null marker {sink.null_marker!r} "
+            f"in columns {clashing}; they read back as null: choose another null_marker"
+        )
+    return int(metrics.get("n_rows", 0))
+
+
+def marker_collisions(df: DataFrame, sink: Sink) -> dict:
+    """Per string column of a CSV export, a count of values equal to the null marker.
+
+    CSV readers turn the marker into null whether quoted or not, so such a
+    value cannot round-trip.  Counted during the write itself (no extra scan).
+    """
+    if sink.format != "csv":
+        return {}
+    return {
+        f.name: F.count_if(F.col(quote_ident(f.name)) == F.lit(sink.null_marker)).alias(f"marker_{f.name}")
+        for f in df.schema.fields
+        if f.dataType.typeName() == "string"
+    }
 
 
 def read_back(spark: SparkSession, sink: Sink, schema=None) -> DataFrame:

@@ -14,11 +14,6 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf001(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
@@ -33,12 +28,11 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
     )
     if not SparkSession.getActiveSession():
         builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
@@ -49,3 +43,11 @@ def spark() -> SparkSession:
 def scratch(tmp_path) -> str:
     """A fresh local folder for one test's own files."""
     return str(tmp_path)
+
+
+@pytest.fixture()
+def database(spark, tmp_path):
+    """A fresh database whose tables live under this test's folder."""
+    from dockyard.session import create_database, unique_name
+
+    return create_database(spark, unique_name("t"), str(tmp_path / "warehouse"))

@@ -1,32 +1,60 @@
-"""Comparison helpers: multiset equality of DataFrames and DuckDB oracles."""
+"""Comparison helpers and small row fixtures for the library tests."""
 
 from __future__ import annotations
 
-import duckdb
-from pyspark.sql import DataFrame
+import datetime as _dt
+import decimal
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Row fixture columns: odd text, exact decimals, dates and microsecond times.
+ROWS_DDL = "id bigint, label string, amount decimal(18,2), day date, ts timestamp_ntz"
+
+# Made-up labels chosen to break naive CSV handling.
+ODD_LABELS = [
+    None,
+    "",
+    "  padded  ",
+    "Brückenviertel ☕",
+    "comma, inside",
+    'quote " inside',
+    "line\nbreak",
+    "crlf\r\nbreak",
+    "\ttab",
+    "NULL",
+    "null",
+]
+
+
+def odd_rows() -> list[tuple]:
+    rows = []
+    for i, label in enumerate(ODD_LABELS):
+        rows.append((
+            i,
+            label,
+            None if i == 3 else decimal.Decimal(f"{i * 11 - 20}.{i:02d}"),
+            None if i == 4 else _dt.date(2025, 3, 1 + i),
+            _dt.datetime(2025, 3, 1, 8, 0, i, 123456 + i),
+        ))
+    rows.append(rows[2])  # an exact repeat
+    return rows
+
+
+def odd_frame(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(odd_rows(), ROWS_DDL)
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
-    """Equal as multisets: same columns, same rows, same number of copies."""
+    """Equal as multisets: same columns and types, same rows, same copies."""
     assert actual.columns == expected.columns, (actual.columns, expected.columns)
+    assert [f.dataType for f in actual.schema] == [f.dataType for f in expected.schema]
     assert actual.count() == expected.count()
     assert actual.exceptAll(expected).count() == 0
     assert expected.exceptAll(actual).count() == 0
 
 
-def duckdb_rows(sql: str, data_dir: str, tables: list[str]) -> list[tuple]:
-    con = duckdb.connect()
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def spark_rows(df: DataFrame) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
-    def key(row):
-        return tuple((v is None, str(type(v)), str(v)) for v in row)
-
-    return sorted(a, key=key) == sorted(b, key=key)
+def write_file(path: str, data: bytes) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as out:
+        out.write(data)
