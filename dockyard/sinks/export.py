@@ -22,7 +22,7 @@ from dockyard.session import quote_ident
 from dockyard.sinks.sink import Sink
 from dockyard.sinks.typeguard import refused_columns
 from dockyard.sources.formats import write_options
-from dockyard.sources.load import normalize_mode
+from dockyard.sources.load import normalize_mode, spread_by
 
 REPORT_SCHEMA = "table_name string, n_rows bigint"
 
@@ -72,7 +72,8 @@ def export_table(
         if sink.is_jdbc:
             counted.write.format("jdbc").options(**jdbc_options(sink)).mode(m).save()
         else:
-            writer = counted.write.format(sink.format).mode(m).options(
+            rows = spread_by(counted, list(sink.partition_by))
+            writer = rows.write.format(sink.format).mode(m).options(
                 **write_options(sink.format, null_marker=sink.null_marker, line_sep=sink.line_sep)
             ).options(**dict(sink.options))
             if sink.partition_by:

@@ -118,6 +118,17 @@ def load_table(
     return spark.table(table)
 
 
+def spread_by(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    A rebalance shuffles on the partition columns and lets adaptive execution
+    split a partition value holding many rows over several tasks and merge
+    small ones, so each folder receives a few large files instead of one small
+    file from every input task.
+    """
+    return df.hint("rebalance", *parts) if parts else df
+
+
 def _append(spark: SparkSession, df: DataFrame, table: str) -> None:
     target = spark.table(table)
     want = {f.name: f.dataType for f in target.schema.fields}
@@ -125,7 +136,7 @@ def _append(spark: SparkSession, df: DataFrame, table: str) -> None:
     if want != have:
         raise LoadError(f"rows do not match the columns of {table}: {sorted(have)} vs {sorted(want)}")
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    writer = df.select(*target.columns).write.mode("append").format("parquet")
+    writer = spread_by(df.select(*target.columns), parts).write.mode("append").format("parquet")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.saveAsTable(table)
@@ -140,7 +151,7 @@ def version_dir(spark: SparkSession, table: str) -> str:
 def _write_version(spark: SparkSession, df: DataFrame, table: str, parts: list[str], *, replace: bool) -> None:
     """Write rows to a new version folder, then point the catalog at it."""
     target = version_dir(spark, table)
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = spread_by(df, parts).write.mode("errorifexists").format("parquet")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.save(target)
