@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from dockyard.jobs import current, exports, statements
+from dockyard.jobs import availability, current, exports, statements
 from helpers import assert_same_rows
 
 FEEDS = ("trips", "stations", "bikes", "riders", "station_status")
@@ -21,6 +21,7 @@ JOBS = [
     (exports.export_table_csv, exports.EXPORT_TABLE_CSV_SQL),
     (exports.export_table_json, exports.EXPORT_TABLE_JSON_SQL),
     (exports.export_table_parquet, exports.EXPORT_TABLE_PARQUET_SQL),
+    (availability.station_daily_availability, availability.STATION_DAILY_AVAILABILITY_SQL),
 ]
 
 
