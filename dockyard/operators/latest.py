@@ -6,7 +6,10 @@ side, so each task ships at most one row per key before the shuffle: a key
 holding a third of all rows (a busy station's snapshots) never lands whole in
 one task, while a window would sort all of that key's rows in one partition.
 Rows equal in (key, version) are copies, so ties need no rule; identical
-repeats collapse into one row.
+repeats collapse into one row.  A struct holding strings is not a fixed-width
+aggregation buffer, so Spark runs this as a sort-based aggregate (partial
+before the shuffle, final after it); it stays combined map side and spills
+like a sort.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from dockyard.jobs import availability, current, exports, statements
+from dockyard.jobs import availability, current, exports, revenue, statements
 from helpers import assert_same_rows
 
 FEEDS = ("trips", "stations", "bikes", "riders", "station_status")
@@ -22,6 +22,7 @@ JOBS = [
     (exports.export_table_json, exports.EXPORT_TABLE_JSON_SQL),
     (exports.export_table_parquet, exports.EXPORT_TABLE_PARQUET_SQL),
     (availability.station_daily_availability, availability.STATION_DAILY_AVAILABILITY_SQL),
+    (revenue.daily_rider_type_revenue, revenue.DAILY_RIDER_TYPE_REVENUE_SQL),
 ]
 
 
