@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dockyard.operators.latest import latest_versions
-from dockyard.sources.load import register_table, version_dir
+from dockyard.sources.load import ensure_replaceable, register_table, version_dir
 
 
 def merge_latest(
@@ -27,6 +27,7 @@ def merge_latest(
     """Merge ``batch`` into ``table`` (created when missing) and return the table."""
     exists = spark.catalog.tableExists(table)
     if exists:
+        ensure_replaceable(spark, table)
         current = spark.table(table)
         if set(current.columns) != set(batch.columns):
             raise ValueError(f"batch columns {batch.columns} differ from {table} columns {current.columns}")

@@ -92,6 +92,8 @@ def load_table(
     if m == "errorifexists" and spark.catalog.tableExists(table):
         raise LoadError(f"table {table} already exists; pass mode='append' or mode='overwrite'")
 
+    if m == "overwrite":
+        ensure_replaceable(spark, table)
     paths = sorted(files) if files is not None else landed_paths(spark, path, glob)
     if not paths:
         raise LoadError(f"no file matching {glob!r} in {path}; table {table} left unchanged")
@@ -158,17 +160,42 @@ def _write_version(spark: SparkSession, df: DataFrame, table: str, parts: list[s
     register_table(spark, table, target, df.schema, parts, replace=replace)
 
 
+def ensure_replaceable(spark: SparkSession, table: str) -> None:
+    """Refuse to replace a managed table: dropping it would delete files this
+    library did not write.  Tables this library registers are external."""
+    if spark.catalog.tableExists(table) and (spark.catalog.getTable(table).tableType or "").upper() == "MANAGED":
+        raise LoadError(
+            f"table {table} is a managed table; replacing it would delete its files. "
+            "Load into a new table, or use mode='append'"
+        )
+
+
 def register_table(
     spark: SparkSession, table: str, location: str, schema: StructType, parts: list[str], *, replace: bool
 ) -> None:
-    """Create (or repoint) an external Parquet table over ``location``."""
+    """Create an external Parquet table over ``location``, or repoint an existing one.
+
+    An unpartitioned table with the same columns is repointed with one
+    ``ALTER TABLE ... SET LOCATION``, so readers see the old rows or the new,
+    never no table.  Otherwise the old entry (external, so its files stay) is
+    dropped and created again.
+    """
+    t = quote_ident(table)
+    if replace:
+        ensure_replaceable(spark, table)
+        current = spark.table(table).schema
+        same = [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]
+        stored_parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        if same and not parts and not stored_parts:
+            spark.sql(f"ALTER TABLE {t} SET LOCATION '{sql_string(location)}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {t}")
     cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    ddl = f"CREATE TABLE {quote_ident(table)} ({cols}) USING parquet"
+    ddl = f"CREATE TABLE {t} ({cols}) USING parquet"
     if parts:
         ddl += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in parts) + ")"
     ddl += f" LOCATION '{sql_string(location)}'"
-    if replace:
-        spark.sql(f"DROP TABLE {quote_ident(table)}")
     spark.sql(ddl)
     if parts:
-        spark.sql(f"ALTER TABLE {quote_ident(table)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {t} RECOVER PARTITIONS")

@@ -126,3 +126,23 @@ def test_other_null_marker_round_trips_the_default_one(spark, scratch, database)
     loaded = load_table(spark, folder, f"{database}.m", format="csv", schema="id bigint, label string",
                         null_marker="<no value>")
     assert_same_rows(loaded, rows)
+
+
+def test_managed_table_is_never_replaced(spark, scratch, database):
+    rows = odd_frame(spark)
+    table = f"{database}.managed"
+    rows.write.saveAsTable(table)
+    folder = _land(rows, os.path.join(scratch, "csv"), "csv")
+    with pytest.raises(LoadError, match="managed"):
+        load_table(spark, folder, table, format="csv", schema=ROWS_DDL, mode="overwrite")
+    assert_same_rows(spark.table(table), rows)
+
+
+def test_overwrite_with_other_columns_recreates_the_table(spark, scratch, database):
+    rows = odd_frame(spark)
+    table = f"{database}.t"
+    load_table(spark, _land(rows, os.path.join(scratch, "a"), "csv"), table, format="csv", schema=ROWS_DDL)
+    fewer = rows.select("id", "label")
+    load_table(spark, _land(fewer, os.path.join(scratch, "b"), "parquet"), table, format="parquet",
+               mode="overwrite")
+    assert_same_rows(spark.table(table), fewer)
