@@ -31,20 +31,16 @@ GROUP BY station_id, CAST(reported_at AS DATE)
 def station_daily_availability_of(status: DataFrame) -> DataFrame:
     """The availability summary of a snapshot DataFrame.
 
-    One shuffle: rows are hash-partitioned on (station_id, report_date), which
-    also clusters every (station_id, report_date, reported_at) group, so the
-    removal of copies and the daily summary run in the same stage.  A station
-    holding a large share of all snapshots is still spread over its days.
+    Two aggregations, each combined map side: copies collapse per
+    (station_id, reported_at), so a station or a day holding a large share of
+    all snapshots is spread over its many report times; the daily figures then
+    shuffle only one partial row per task and (station, day).
     """
-    day = F.to_date("reported_at").alias("report_date")
-    snaps = (
-        status.select("station_id", "reported_at", "bikes_available", "docks_available", day)
-        .repartition("station_id", "report_date")
-        .groupBy("station_id", "report_date", "reported_at")
-        .agg(F.first("bikes_available").alias("bikes"), F.first("docks_available").alias("docks"))
+    snaps = status.groupBy("station_id", "reported_at").agg(
+        F.first("bikes_available").alias("bikes"), F.first("docks_available").alias("docks")
     )
     valid = F.col("bikes") >= 0
-    return snaps.groupBy("station_id", "report_date").agg(
+    return snaps.groupBy("station_id", F.to_date("reported_at").alias("report_date")).agg(
         F.count(F.lit(1)).alias("n_snapshots"),
         F.count_if(F.col("bikes") < 0).alias("n_uncounted"),
         F.count_if(F.col("bikes") == 0).alias("n_empty"),

@@ -40,10 +40,11 @@ def test_projection_and_filter_reach_the_scan(spark, sf0001):
     assert os.path.exists(os.path.join(sf0001, "trips.parquet"))
 
 
-def test_availability_shuffles_once(spark, sf0001):
+def test_availability_combines_before_each_shuffle(spark, sf0001):
     from dockyard.jobs.availability import station_daily_availability
 
     plan = plan_text(station_daily_availability(spark, sf0001))
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == 2
+    assert plan.count("partial_") >= 2
     assert "ReadSchema: struct<station_id:bigint,reported_at:timestamp_ntz,bikes_available:int," \
            "docks_available:int>" in plan
