@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockyard import schemas
 from dockyard.sources.incremental import StagedLoad, commit_staged, loaded_rows, stage_new_files
-from dockyard.streaming.landing import append_stream, landing_stream, read_stream_table
+from dockyard.streaming.landing import append_stream, landing_stream, read_stream_table, register_stream_table
 
 
 def stage_new_trip_files(spark: SparkSession, landing: str, table: str) -> StagedLoad:
@@ -37,6 +37,7 @@ def stream_landing_trips(
     table_path: str,
     checkpoint: str,
     *,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
     timeout_sec: float = 3600.0,
@@ -45,7 +46,8 @@ def stream_landing_trips(
 
     Runs until the files present at start are processed (or, with
     ``stop_after_batches``, stops after that many micro-batches; a later call
-    resumes from the checkpoint).  Returns the number of batches run.
+    resumes from the checkpoint).  ``table`` names the folder in the catalog.
+    Returns the number of batches run.
     """
     stream = landing_stream(
         spark, landing, format="csv", schema=schemas.TRIPS, max_files_per_trigger=max_files_per_trigger,
@@ -61,6 +63,8 @@ def stream_landing_trips(
             query.stop()
     if query.exception() is not None:
         raise query.exception()
+    if table is not None:
+        register_stream_table(spark, table, table_path, schemas.TRIPS)
     return len(query.recentProgress)
 
 

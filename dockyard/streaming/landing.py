@@ -71,3 +71,18 @@ def read_stream_table(spark: SparkSession, table_path: str, schema: StructType |
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(table_path)
+
+
+def register_stream_table(spark: SparkSession, table: str, table_path: str, schema: StructType | str) -> None:
+    """Name the streamed folder as a catalog table (once; later runs keep appending).
+
+    Reads of the table go through the sink's commit log, so they see only
+    committed batches, like reads of the folder itself.
+    """
+    if spark.catalog.tableExists(table):
+        return
+    from dockyard.session import quote_ident, sql_string
+
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in struct.fields)
+    spark.sql(f"CREATE TABLE {quote_ident(table)} ({cols}) USING parquet LOCATION '{sql_string(table_path)}'")

@@ -50,3 +50,24 @@ def test_stream_resumes_without_loss_or_doubles(spark, scratch):
     _wave(rows.where("id >= 4"), landing)
     run()
     assert_same_rows(read_stream_table(spark, table, ROWS_DDL), rows)
+
+
+def test_stream_table_reads_only_committed_files(spark, scratch, database):
+    import shutil
+
+    from dockyard.streaming.landing import register_stream_table
+
+    rows = odd_frame(spark)
+    landing = os.path.join(scratch, "landing")
+    table_path, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "progress")
+    _wave(rows, landing)
+    q = append_stream(landing_stream(spark, landing, format="csv", schema=ROWS_DDL), table_path, checkpoint)
+    q.awaitTermination(300)
+    table = f"{database}.streamed"
+    register_stream_table(spark, table, table_path, ROWS_DDL)
+    # A file left by a batch that never committed: not in the sink's log.
+    part = next(f for f in os.listdir(table_path) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(table_path, part), os.path.join(table_path, "part-uncommitted.parquet"))
+    spark.catalog.refreshTable(table)
+    assert_same_rows(spark.table(table), rows)
+    assert_same_rows(read_stream_table(spark, table_path, ROWS_DDL), rows)
