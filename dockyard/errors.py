@@ -56,5 +56,21 @@ class RunError(DockyardError):
 
 
 def _short(exc: BaseException, limit: int = 600) -> str:
-    text = str(exc).strip()
+    return reason(exc, limit)
+
+
+def reason(exc: BaseException, limit: int = 600) -> str:
+    """A readable cause: the first message line, the file being read if any, and
+    the deepest ``Caused by``, without JVM stack frames."""
+    lines = [ln.strip() for ln in str(exc).splitlines()]
+    lines = [ln for ln in lines if ln and not ln.startswith("at ") and not ln.startswith("...")]
+    if not lines:
+        return type(exc).__name__
+    parts = [lines[0]]
+    files = [ln for ln in lines if "while reading file" in ln]
+    causes = [ln for ln in lines if ln.startswith("Caused by:")]
+    for extra in files[:1] + causes[-1:]:
+        if extra not in parts[0]:
+            parts.append(extra)
+    text = " | ".join(parts)
     return text if len(text) <= limit else text[:limit] + " ..."

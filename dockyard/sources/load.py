@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockyard.errors import LoadError
+from dockyard.errors import LoadError, reason
 from dockyard.session import database_location, quote_ident, split_table_name, sql_string
 from dockyard.sources.files import escape_glob, landed_paths
 from dockyard.sources.formats import FILE_FORMATS, NULL_MARKER, TEXT_FORMATS, read_options
@@ -116,7 +116,7 @@ def load_table(
     except LoadError:
         raise
     except Exception as exc:  # the job failed: target unchanged
-        raise LoadError(f"load of {table} from {path} failed; table left unchanged: {exc}") from exc
+        raise LoadError(f"load of {table} from {path} failed; table left unchanged: {reason(exc, 1500)}") from exc
     return spark.table(table)
 
 
