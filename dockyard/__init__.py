@@ -14,14 +14,19 @@ from dockyard.errors import (
     StatementError,
     TypeGuardError,
 )
+from dockyard.operators.latest import latest_versions
+from dockyard.operators.merge import merge_latest
+from dockyard.plans.batch import FileSet, run_batch
 from dockyard.plans.sql import run_script, run_sql
 from dockyard.sinks.export import export_table, export_tables
 from dockyard.sinks.sink import Sink
-from dockyard.sources.files import scan_files
+from dockyard.sources.files import file_digests, scan_files
+from dockyard.sources.incremental import load_new_files
 from dockyard.sources.load import load_table
 
 __all__ = [
     "DockyardError",
+    "FileSet",
     "ExportError",
     "ExportTablesError",
     "LoadError",
@@ -31,7 +36,12 @@ __all__ = [
     "TypeGuardError",
     "export_table",
     "export_tables",
+    "file_digests",
+    "latest_versions",
+    "load_new_files",
     "load_table",
+    "merge_latest",
+    "run_batch",
     "run_script",
     "run_sql",
     "scan_files",
