@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from dockyard.jobs import availability, current, exports, revenue, statements
+from dockyard.jobs import availability, current, durations, exports, revenue, statements
 from helpers import assert_same_rows
 
 FEEDS = ("trips", "stations", "bikes", "riders", "station_status")
@@ -23,6 +23,7 @@ JOBS = [
     (exports.export_table_parquet, exports.EXPORT_TABLE_PARQUET_SQL),
     (availability.station_daily_availability, availability.STATION_DAILY_AVAILABILITY_SQL),
     (revenue.daily_rider_type_revenue, revenue.DAILY_RIDER_TYPE_REVENUE_SQL),
+    (durations.trip_duration_profile, durations.TRIP_DURATION_PROFILE_SQL),
 ]
 
 
