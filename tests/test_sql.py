@@ -75,3 +75,15 @@ SELECT v, w, (SELECT COUNT(*) FROM trips) AS n FROM t1;
 def test_script_failure_is_reported(spark, trips_db):
     with pytest.raises(StatementError):
         run_script(spark, "SELECT * FROM missing_table;", is_path=False, database=trips_db)
+
+
+def test_script_with_inserts_and_variables(spark, trips_db):
+    script = """
+DECLARE min_trip BIGINT DEFAULT 2;
+CREATE TABLE picked (trip_id BIGINT, station_id BIGINT) USING parquet;
+INSERT INTO picked SELECT trip_id, station_id FROM trips WHERE trip_id >= min_trip;
+INSERT INTO picked SELECT trip_id, station_id FROM trips;
+INSERT OVERWRITE TABLE picked SELECT DISTINCT trip_id, station_id FROM trips WHERE trip_id >= min_trip;
+SELECT COUNT(*) AS n FROM picked;
+"""
+    assert run_script(spark, script, is_path=False, database=trips_db).first().n == 3
