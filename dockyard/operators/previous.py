@@ -13,38 +13,54 @@ once (to ``spark.checkpoint.dir``), which also cuts their lineage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, key: str, order: str, value: str, *, partitions: int | None = None) -> DataFrame:
-    """``df`` plus ``previous_<value>`` and ``is_first``, per ``key`` in ``order``.
+def with_previous(
+    df: DataFrame,
+    key: str,
+    order: str | Sequence[str],
+    value: str | Sequence[str],
+    *,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` plus ``previous_<value>`` per value column and ``is_first``, per ``key`` in ``order``.
 
-    Rows equal in (key, order) must be unique (collapse copies first).
-    ``is_first`` marks each key's earliest row, whose previous value is null.
+    ``order`` columns must make rows of a key unique (collapse copies first).
+    ``is_first`` marks each key's earliest row, whose previous values are null.
     """
-    ranged = df.repartitionByRange(partitions, key, order) if partitions else df.repartitionByRange(key, order)
+    orders = [order] if isinstance(order, str) else list(order)
+    values = [value] if isinstance(value, str) else list(value)
+    ranged = (df.repartitionByRange(partitions, key, *orders) if partitions
+              else df.repartitionByRange(key, *orders))
     # The partition index is stored with the rows (a reliable checkpoint in the
     # shared checkpoint folder), so both uses below see the same assignment even
     # when a stage is recomputed or coalesced differently.
     tagged = ranged.withColumn("__part", F.spark_partition_id()).checkpoint()
-    in_part = Window.partitionBy("__part", key).orderBy(order)
+    in_part = Window.partitionBy("__part", key).orderBy(*orders)
     local = tagged.withColumns({
-        "__prev": F.lag(value).over(in_part),
-        "__head": F.lag(order).over(in_part).isNull(),
+        **{f"__prev_{i}": F.lag(v).over(in_part) for i, v in enumerate(values)},
+        "__head": F.lag(F.lit(True)).over(in_part).isNull(),
     })
-    last = tagged.groupBy("__part").agg(
-        F.max(F.struct(F.col(key).alias("k"), F.col(order).alias("o"), F.col(value).alias("v"))).alias("__last")
+    row = F.struct(
+        F.col(key).alias("k"),
+        *[F.col(o).alias(f"o{i}") for i, o in enumerate(orders)],
+        *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)],
     )
+    last = tagged.groupBy("__part").agg(F.max(row).alias("__last"))
     # One row per partition: the last row of the nearest earlier non-empty partition.
-    earlier = last.select(
-        "__part",
-        F.lag("__last").over(Window.orderBy("__part")).alias("__before"),
-    )
+    earlier = last.select("__part", F.lag("__last").over(Window.orderBy("__part")).alias("__before"))
     joined = local.join(F.broadcast(earlier), "__part", "left")
-    carried = F.col("__head") & (F.col("__before.k") == F.col(key))
+    same_key = F.col("__before").isNotNull() & F.col("__before.k").eqNullSafe(F.col(key))
+    carried = F.coalesce(F.col("__head") & same_key, F.lit(False))
     return joined.select(
         *df.columns,
-        F.when(carried, F.col("__before.v")).otherwise(F.col("__prev")).alias(f"previous_{value}"),
-        (F.col("__head") & ~F.coalesce(carried, F.lit(False))).alias("is_first"),
+        *[
+            F.when(carried, F.col(f"__before.v{i}")).otherwise(F.col(f"__prev_{i}")).alias(f"previous_{v}")
+            for i, v in enumerate(values)
+        ],
+        (F.col("__head") & ~carried).alias("is_first"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from dockyard.jobs import availability, current, durations, exports, revenue, rider_plans, statements
+from dockyard.jobs import availability, current, durations, exports, relocations, revenue, rider_plans, statements
 from helpers import assert_same_rows
 
 FEEDS = ("trips", "stations", "bikes", "riders", "station_status")
@@ -25,6 +25,7 @@ JOBS = [
     (revenue.daily_rider_type_revenue, revenue.DAILY_RIDER_TYPE_REVENUE_SQL),
     (durations.trip_duration_profile, durations.TRIP_DURATION_PROFILE_SQL),
     (rider_plans.rider_plan_changes, rider_plans.RIDER_PLAN_CHANGES_SQL),
+    (relocations.bike_relocations, relocations.BIKE_RELOCATIONS_SQL),
 ]
 
 

@@ -17,7 +17,7 @@ def rows_with_hot_key():
     base = _dt.datetime(2025, 3, 1)
     rows = [(7, base + _dt.timedelta(minutes=i), None if i % 5 == 0 else f"p{i % 3}") for i in range(300)]
     rows += [(k, base + _dt.timedelta(days=k), f"q{k}") for k in range(1, 6)]
-    rows += [(None, base, "null key"), (None, base + _dt.timedelta(days=1), None)]
+    rows += [(None, base + _dt.timedelta(seconds=i), None if i % 4 else f"n{i}") for i in range(60)]
     return rows
 
 
