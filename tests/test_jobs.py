@@ -5,7 +5,17 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from dockyard.jobs import availability, current, durations, exports, relocations, revenue, rider_plans, statements
+from dockyard.jobs import (
+    availability,
+    current,
+    durations,
+    exports,
+    flows,
+    relocations,
+    revenue,
+    rider_plans,
+    statements,
+)
 from helpers import assert_same_rows
 
 FEEDS = ("trips", "stations", "bikes", "riders", "station_status")
@@ -26,6 +36,7 @@ JOBS = [
     (durations.trip_duration_profile, durations.TRIP_DURATION_PROFILE_SQL),
     (rider_plans.rider_plan_changes, rider_plans.RIDER_PLAN_CHANGES_SQL),
     (relocations.bike_relocations, relocations.BIKE_RELOCATIONS_SQL),
+    (flows.station_flow_balance, flows.STATION_FLOW_BALANCE_SQL),
 ]
 
 
