@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockyard.session import reliable_checkpoints
+
 
 def with_previous(
     df: DataFrame,
@@ -39,6 +41,7 @@ def with_previous(
     # The partition index is stored with the rows (a reliable checkpoint in the
     # shared checkpoint folder), so both uses below see the same assignment even
     # when a stage is recomputed or coalesced differently.
+    reliable_checkpoints(df.sparkSession)
     tagged = ranged.withColumn("__part", F.spark_partition_id()).checkpoint()
     in_part = Window.partitionBy("__part", key).orderBy(*orders)
     local = tagged.withColumns({

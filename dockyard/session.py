@@ -27,6 +27,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the configured shared folder.
+
+    Uses the session's ``spark.checkpoint.dir``; nothing is set when the
+    context already has a checkpoint folder.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the work root (not created yet)."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

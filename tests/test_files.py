@@ -43,3 +43,9 @@ def test_landed_paths_sorted_and_glob(spark, scratch):
     paths = landed_paths(spark, folder, "*.csv")
     assert [p.rsplit("/", 1)[1] for p in paths] == ["a.csv", "with space.csv"]
     assert landed_paths(spark, folder, "*.json") == []
+
+
+def test_uri_and_trailing_slash_name_the_same_folder(spark, scratch):
+    folder = _landing(scratch)
+    plain = sorted(r.file_name for r in scan_files(spark, folder).collect())
+    assert sorted(r.file_name for r in scan_files(spark, f"file://{folder}/").collect()) == plain
