@@ -10,6 +10,7 @@ from dockyard.jobs import (
     current,
     durations,
     exports,
+    fleet,
     flows,
     relocations,
     revenue,
@@ -37,6 +38,7 @@ JOBS = [
     (rider_plans.rider_plan_changes, rider_plans.RIDER_PLAN_CHANGES_SQL),
     (relocations.bike_relocations, relocations.BIKE_RELOCATIONS_SQL),
     (flows.station_flow_balance, flows.STATION_FLOW_BALANCE_SQL),
+    (fleet.bike_daily_use, fleet.BIKE_DAILY_USE_SQL),
 ]
 
 
