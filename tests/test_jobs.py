@@ -12,6 +12,7 @@ from dockyard.jobs import (
     exports,
     fleet,
     flows,
+    plan_usage,
     relocations,
     revenue,
     rider_plans,
@@ -39,6 +40,7 @@ JOBS = [
     (relocations.bike_relocations, relocations.BIKE_RELOCATIONS_SQL),
     (flows.station_flow_balance, flows.STATION_FLOW_BALANCE_SQL),
     (fleet.bike_daily_use, fleet.BIKE_DAILY_USE_SQL),
+    (plan_usage.trips_by_rider_plan, plan_usage.TRIPS_BY_RIDER_PLAN_SQL),
 ]
 
 
