@@ -48,3 +48,16 @@ def test_availability_combines_before_each_shuffle(spark, sf0001):
     assert plan.count("partial_") >= 2
     assert "ReadSchema: struct<station_id:bigint,reported_at:timestamp_ntz,bikes_available:int," \
            "docks_available:int>" in plan
+
+
+def test_keyed_history_is_range_partitioned(spark, sf0001):
+    from dockyard.jobs.plan_usage import trips_by_rider_plan
+    from dockyard.jobs.relocations import bike_relocations
+
+    for df in (trips_by_rider_plan(spark, sf0001), bike_relocations(spark, sf0001)):
+        plan = plan_text(df)
+        assert "spark_partition_id" not in plan or "Scan ExistingRDD" in plan
+        assert not any(node in plan for node in PYTHON_NODES)
+        window_lines = [ln for ln in plan.splitlines()
+                        if "windowspecdefinition(" in ln and ("lag(" in ln or "last(" in ln)]
+        assert window_lines and all("__part" in ln for ln in window_lines)
