@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockyard.jobs.common import read_feed
 from dockyard.operators.latest import latest_by_join_sql, latest_versions
-from dockyard.operators.merge import merge_latest
+from dockyard.operators.merge import BUCKET_COLUMN, merge_latest
 from dockyard.operators.references import MISSING_REFERENCES_SQL, missing_references
 
 LATEST_TRIP_VERSIONS_SQL = latest_by_join_sql("trips", "trip_id", "recorded_at")
@@ -45,21 +45,35 @@ def trip_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return missing_references(read_feed(spark, source_dir, "trips"), refs)
 
 
-def upsert_trip_deliveries(spark: SparkSession, table: str, batches: Iterable[DataFrame]) -> DataFrame:
+# Buckets of the current-state tables.  None rewrites the table per batch; a
+# count N rewrites only the buckets a batch touches, which pays off for large
+# tables receiving batches much smaller than N keys (delivery batches full of
+# new trip ids touch every bucket, so they gain nothing from buckets).
+CURRENT_TABLE_BUCKETS: int | None = None
+
+
+def upsert_trip_deliveries(
+    spark: SparkSession, table: str, batches: Iterable[DataFrame], *, buckets: int | None = CURRENT_TABLE_BUCKETS
+) -> DataFrame:
     """Merge trip delivery batches, one after another, into ``table`` keyed by trip_id.
 
     Each trip keeps the version with the latest ``recorded_at`` whatever order
-    the batches come in; a replayed batch changes nothing.
+    the batches come in; a replayed batch changes nothing.  Returns the trip
+    columns of the table (without a bucket column).
     """
     for batch in batches:
-        merge_latest(spark, table, batch, "trip_id", "recorded_at")
-    return spark.table(table)
+        merge_latest(spark, table, batch, "trip_id", "recorded_at", buckets=buckets)
+    return spark.table(table).drop(BUCKET_COLUMN)
 
 
-def merge_rider_changes(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
+def merge_rider_changes(
+    spark: SparkSession, table: str, changes: DataFrame, *, buckets: int | None = CURRENT_TABLE_BUCKETS
+) -> DataFrame:
     """Upsert rider profile changes into ``table`` by rider_id, newest version winning.
 
     New accounts are inserted; a change older than the stored version of its
     account is ignored, so applying the same changes twice is a no-op.
+    Returns the rider columns of the table (without a bucket column).
     """
-    return merge_latest(spark, table, changes, "rider_id", "updated_at")
+    merge_latest(spark, table, changes, "rider_id", "updated_at", buckets=buckets)
+    return spark.table(table).drop(BUCKET_COLUMN)

@@ -1,20 +1,39 @@
 """Upsert by key into a Parquet table, newest version winning.
 
-The merged table is ``latest_versions(current rows + batch rows)``: a batch row
+The merged rows are ``latest_versions(stored rows + batch rows)``: a batch row
 replaces the stored row only when its version is later, and replaying a batch
-changes nothing.  Plain Parquet tables cannot be updated in place, so the merge
-writes a new version folder and repoints the catalog entry; a failure before
-the switch leaves the table as it was and readers never see half a merge.
+changes nothing.  Plain Parquet tables cannot be updated in place, so a merge
+writes new folders and repoints the catalog.
+
+* Unbucketed (``buckets=None``): the whole table is rewritten into a new
+  version folder and the table entry repointed; readers see the old table or
+  the new one.
+* Bucketed (``buckets=N``): the table is partitioned by ``key_bucket``, a hash
+  of the key into N buckets, so every key lives in exactly one bucket.  A merge
+  reads and rewrites only the buckets its batch touches (partition pruning)
+  and repoints each of them with one catalog call.  Readers during a merge see
+  each key's old row or its new row, never both; a merge stopped half way is
+  completed by running it again, since a replay changes nothing.  Choose N so
+  that a bucket holds about one large file's worth of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockyard.operators.latest import latest_versions
-from dockyard.sources.load import ensure_replaceable, register_table, version_dir
+from dockyard.session import quote_ident, sql_string
+from dockyard.sources.load import ensure_replaceable, register_table, spread_by, version_dir
+
+BUCKET_COLUMN = "key_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """The bucket of a key: a stable 64-bit hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(quote_ident(k)) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def merge_latest(
@@ -23,8 +42,13 @@ def merge_latest(
     batch: DataFrame,
     key: str | Sequence[str],
     version: str,
+    *,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``table`` (created when missing) and return the table."""
+    keys = [key] if isinstance(key, str) else list(key)
+    if buckets is not None:
+        return _merge_bucketed(spark, table, batch, keys, version, buckets)
     exists = spark.catalog.tableExists(table)
     if exists:
         ensure_replaceable(spark, table)
@@ -36,8 +60,55 @@ def merge_latest(
     else:
         rows = batch
         columns = batch.columns
-    merged = latest_versions(rows, key, version).select(*columns)
+    merged = latest_versions(rows, keys, version).select(*columns)
     target = version_dir(spark, table)
     merged.write.mode("errorifexists").parquet(target)
     register_table(spark, table, target, merged.schema, [], replace=exists)
     return spark.table(table)
+
+
+def _merge_bucketed(
+    spark: SparkSession, table: str, batch: DataFrame, keys: list[str], version: str, buckets: int
+) -> DataFrame:
+    if buckets < 1:
+        raise ValueError("buckets must be at least 1")
+    rows = batch.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    exists = spark.catalog.tableExists(table)
+    if not exists:
+        merged = latest_versions(rows, [*keys, BUCKET_COLUMN], version).select(*rows.columns)
+        target = version_dir(spark, table)
+        spread_by(merged, [BUCKET_COLUMN]).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(target)
+        register_table(spark, table, target, merged.schema, [BUCKET_COLUMN], replace=False)
+        return spark.table(table)
+
+    ensure_replaceable(spark, table)
+    current = spark.table(table)
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if parts != [BUCKET_COLUMN] or set(current.columns) != set(rows.columns):
+        raise ValueError(f"{table} is not a bucketed table with the batch's columns plus {BUCKET_COLUMN}")
+    # The touched buckets: at most ``buckets`` small integers.
+    touched = sorted(r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect())
+    if not touched:
+        return current
+    stored = current.where(F.col(BUCKET_COLUMN).isin(touched))
+    merged = latest_versions(
+        stored.unionByName(rows.select(*current.columns)), [*keys, BUCKET_COLUMN], version
+    ).select(*current.columns)
+    target = version_dir(spark, table)
+    spread_by(merged, [BUCKET_COLUMN]).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(target)
+
+    t = quote_ident(table)
+    present = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {t}").collect()}
+    for b in touched:
+        location = sql_string(f"{target}/{BUCKET_COLUMN}={b}")
+        if b in present:
+            spark.sql(f"ALTER TABLE {t} PARTITION ({BUCKET_COLUMN} = {b}) SET LOCATION '{location}'")
+    added = [b for b in touched if b not in present]
+    if added:
+        specs = " ".join(
+            f"PARTITION ({BUCKET_COLUMN} = {b}) LOCATION '{sql_string(f'{target}/{BUCKET_COLUMN}={b}')}'"
+            for b in added
+        )
+        spark.sql(f"ALTER TABLE {t} ADD IF NOT EXISTS {specs}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -74,3 +74,30 @@ def test_merge_refuses_other_columns(spark, database):
     merge_latest(spark, table, spark.createDataFrame(version_rows([1], [1]), DDL), "k", "v")
     with pytest.raises(ValueError):
         merge_latest(spark, table, spark.createDataFrame([(1,)], "k bigint"), "k", "v")
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, database):
+    from pyspark.sql import functions as F
+
+    from dockyard.operators.merge import BUCKET_COLUMN
+
+    rows = version_rows([1, 1, 2, 3, 3, 3, 4, 5, 6, 7, 8], [5, 1, 2, 9, 3, 3, 0, 4, 4, 1, 2])
+    batches = [rows[:3], rows[3:7], rows[7:]]
+    expected = spark.createDataFrame(brute_latest(rows), DDL)
+    for order in ([0, 1, 2], [2, 1, 0, 0, 2]):
+        table = f"{database}.bucketed_{''.join(map(str, order))}"
+        for i in order:
+            merge_latest(spark, table, spark.createDataFrame(batches[i], DDL), "k", "v", buckets=4)
+        assert_same_rows(spark.table(table).drop(BUCKET_COLUMN), expected)
+        per_bucket = spark.table(table).groupBy("k").agg(F.countDistinct(BUCKET_COLUMN).alias("n"))
+        assert per_bucket.where("n > 1").count() == 0
+
+    table = f"{database}.bucketed_small"
+    merge_latest(spark, table, spark.createDataFrame(rows, DDL), "k", "v", buckets=8)
+    before = {r[0]: r[1] for r in spark.table(table).select(BUCKET_COLUMN, F.input_file_name()).collect()}
+    one = [r for r in rows if r[0] == 1][:1]
+    merge_latest(spark, table, spark.createDataFrame(one, DDL), "k", "v", buckets=8)
+    after = {r[0]: r[1] for r in spark.table(table).select(BUCKET_COLUMN, F.input_file_name()).collect()}
+    changed = {b for b in after if before.get(b) != after[b]}
+    assert len(changed) == 1
+    assert_same_rows(spark.table(table).drop(BUCKET_COLUMN), expected)
