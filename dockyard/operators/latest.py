@@ -32,7 +32,7 @@ def latest_versions(df: DataFrame, key: str | Sequence[str], version: str) -> Da
     return latest.select(*[cols[c].alias(c) for c in df.columns])
 
 
-# Reference SQL for the same result over a table holding repeated versions.
+# The same result in plain SQL over a table holding repeated versions, for checking.
 LATEST_BY_JOIN_SQL = """
 SELECT DISTINCT t.*
 FROM {table} t

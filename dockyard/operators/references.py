@@ -45,7 +45,7 @@ def missing_references(trips: DataFrame, references: dict[str, DataFrame]) -> Da
     )
 
 
-# Reference SQL: the same rows, one UNION ALL branch per check.
+# The same rows in plain SQL, one UNION ALL branch per check, for checking.
 MISSING_REFERENCES_SQL = """
 SELECT trip_id, recorded_at, 'start_station' AS failed_check, start_station_id AS bad_id
 FROM trips WHERE start_station_id IS NOT NULL
