@@ -12,6 +12,7 @@ from dockyard.jobs import (
     exports,
     fleet,
     flows,
+    lateness,
     plan_usage,
     relocations,
     revenue,
@@ -41,6 +42,7 @@ JOBS = [
     (flows.station_flow_balance, flows.STATION_FLOW_BALANCE_SQL),
     (fleet.bike_daily_use, fleet.BIKE_DAILY_USE_SQL),
     (plan_usage.trips_by_rider_plan, plan_usage.TRIPS_BY_RIDER_PLAN_SQL),
+    (lateness.late_record_report, lateness.LATE_RECORD_REPORT_SQL),
 ]
 
 
