@@ -7,6 +7,7 @@ import pytest
 
 from dockyard.jobs import (
     availability,
+    capacity,
     current,
     durations,
     exports,
@@ -43,6 +44,7 @@ JOBS = [
     (fleet.bike_daily_use, fleet.BIKE_DAILY_USE_SQL),
     (plan_usage.trips_by_rider_plan, plan_usage.TRIPS_BY_RIDER_PLAN_SQL),
     (lateness.late_record_report, lateness.LATE_RECORD_REPORT_SQL),
+    (capacity.station_capacity_breaches, capacity.STATION_CAPACITY_BREACHES_SQL),
 ]
 
 
