@@ -6,6 +6,8 @@ import datetime as _dt
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from dockyard.operators.asof import asof_join
 from helpers import assert_same_rows
@@ -51,3 +53,24 @@ def test_value_column_clash_is_refused(spark):
     df = spark.createDataFrame([(1, BASE)], "k bigint, t timestamp_ntz")
     with pytest.raises(ValueError):
         asof_join(df, df, "k", "t", "t", ["t"])
+
+keys = st.one_of(st.none(), st.integers(0, 3))
+minutes = st.integers(0, 30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    left=st.lists(st.tuples(keys, minutes), min_size=1, max_size=40),
+    right=st.lists(st.tuples(keys, minutes), max_size=25, unique=True),
+    partitions=st.integers(1, 12),
+)
+def test_asof_join_property(spark, left, right, partitions):
+    lrows = [(i, k, BASE + _dt.timedelta(minutes=m)) for i, (k, m) in enumerate(left)]
+    rrows = [(k, BASE + _dt.timedelta(minutes=m), f"r{j}") for j, (k, m) in enumerate(right)]
+    got = asof_join(
+        spark.createDataFrame(lrows, "id bigint, k bigint, t timestamp_ntz"),
+        spark.createDataFrame(rrows, "k bigint, rt timestamp_ntz, val string"),
+        "k", "t", "rt", ["val"], partitions=partitions,
+    )
+    want = spark.createDataFrame(brute(lrows, rrows), "id bigint, k bigint, t timestamp_ntz, val string")
+    assert_same_rows(got, want)
