@@ -13,6 +13,7 @@ from dockyard.jobs import (
     exports,
     fleet,
     flows,
+    last_seen,
     lateness,
     plan_usage,
     relocations,
@@ -45,6 +46,7 @@ JOBS = [
     (plan_usage.trips_by_rider_plan, plan_usage.TRIPS_BY_RIDER_PLAN_SQL),
     (lateness.late_record_report, lateness.LATE_RECORD_REPORT_SQL),
     (capacity.station_capacity_breaches, capacity.STATION_CAPACITY_BREACHES_SQL),
+    (last_seen.bike_last_seen, last_seen.BIKE_LAST_SEEN_SQL),
 ]
 
 
