@@ -9,6 +9,7 @@ from dockyard.jobs import (
     availability,
     capacity,
     current,
+    demand,
     durations,
     exports,
     fleet,
@@ -47,6 +48,7 @@ JOBS = [
     (lateness.late_record_report, lateness.LATE_RECORD_REPORT_SQL),
     (capacity.station_capacity_breaches, capacity.STATION_CAPACITY_BREACHES_SQL),
     (last_seen.bike_last_seen, last_seen.BIKE_LAST_SEEN_SQL),
+    (demand.station_hourly_demand, demand.STATION_HOURLY_DEMAND_SQL),
 ]
 
 
