@@ -18,6 +18,7 @@ from dockyard.jobs import (
     lateness,
     plan_usage,
     relocations,
+    retention,
     revenue,
     rider_plans,
     statements,
@@ -49,6 +50,7 @@ JOBS = [
     (capacity.station_capacity_breaches, capacity.STATION_CAPACITY_BREACHES_SQL),
     (last_seen.bike_last_seen, last_seen.BIKE_LAST_SEEN_SQL),
     (demand.station_hourly_demand, demand.STATION_HOURLY_DEMAND_SQL),
+    (retention.rider_retention, retention.RIDER_RETENTION_SQL),
 ]
 
 
