@@ -153,10 +153,12 @@ def embedding_groups(
     )
     groups = components(found.select("a", "b"), "vector-groups")
     counts = found.groupBy("a").agg(F.sum("n_links").alias("n"))
-    judged = (
-        distinct.join(counts, F.col("vec_id") == F.col("a"), "left").join(groups, F.col("vec_id") == F.col("node"), "left")
+    judged = written(
+        distinct.join(counts, F.col("vec_id") == F.col("a"), "left")
+        .join(groups, F.col("vec_id") == F.col("node"), "left")
         .select("label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                F.coalesce("component", "vec_id").alias("component_id"))
+                F.coalesce("component", "vec_id").alias("component_id")),
+        "vector-groups",
     )
     alone = ids.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     out = good.join(judged, ["label", "embedding"]).select("vec_id", "n_links", "component_id").unionByName(alone)

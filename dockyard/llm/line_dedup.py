@@ -46,10 +46,11 @@ def kept_parts(docs: DataFrame) -> DataFrame:
     number of null means the end of the text.
     """
     windows = written(line_windows(docs), "line-windows")
-    first = (
+    first = written(
         windows.groupBy("window", "check")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
-        .where("n > 1")
+        .where("n > 1"),
+        "first-windows",
     )
     later = windows.join(first, ["window", "check"]).where("struct(doc_id, line) <> first")
     covered = later.select("doc_id", "line", "after").distinct()

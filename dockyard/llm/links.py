@@ -22,7 +22,11 @@ BATCH_ROWS = 100_000
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` as a Parquet table in the shared work folder: later steps don't recompute it."""
+    """``df`` as a Parquet table in the shared work folder: later steps don't recompute it.
+
+    Counts and minima per key are written before rows are joined to them, too: Spark can split a
+    key with very many rows over tasks only if both sides of the join come straight from a shuffle.
+    """
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -36,6 +40,7 @@ def in_bounded_groups(rows: DataFrame, keys: list[str], member: str, part_rows:
     Rows of one ``part`` may meet in several groups, but ``own_part`` is true in one only.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
+    sizes = written(sizes, "group-sizes")
     parts = F.ceil(F.col("_n") / part_rows).cast("int")
     part = F.pmod(F.xxhash64(member), parts).cast("int")
     others = F.when(F.col("_parts") == 1, F.array(F.lit(0))).otherwise(
@@ -106,7 +111,7 @@ def components(links: DataFrame, label: str, rounds: int = 100) -> DataFrame:
             break
         state = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        lowest = written(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), label)
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))

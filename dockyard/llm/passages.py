@@ -122,9 +122,9 @@ def copied_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         "text-blocks",
     )
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    rows = written(found.join(shared.select("anchor"), "anchor"), "shared-blocks")
-    index = rows.groupBy("anchor", "block").agg(F.min("doc_id").alias("source"))
-    kinds = index.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
+    rows = written(found.join(written(shared.select("anchor"), "shared-anchors"), "anchor"), "shared-blocks")
+    index = written(rows.groupBy("anchor", "block").agg(F.min("doc_id").alias("source")), "block-index")
+    kinds = written(index.groupBy("anchor").agg((F.count("*") > 1).alias("varied")), "anchor-kinds")
     judged = written(
         rows.join(index, ["anchor", "block"]).join(kinds, "anchor")
         .withColumn("copied", F.col("source") < F.col("doc_id")).where("copied or varied")
@@ -152,7 +152,8 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     )
     windows = written(windows, "edge-windows")
     earlier = windows.groupBy("window", "check").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    single = windows.join(earlier.where("source < last"), ["window", "check"]).where("source < doc_id")
+    earlier = written(earlier.where("source < last"), "earlier-windows")
+    single = windows.join(earlier, ["window", "check"]).where("source < doc_id")
     single = single.select("doc_id", F.array(F.struct("first", F.lit(1).alias("count"))).alias("runs"))
     runs = copied.unionByName(single).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).cast(RUNS).alias("_runs"))
 

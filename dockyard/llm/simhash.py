@@ -128,8 +128,11 @@ def simhash_groups(
     buckets = distinct.select("fp", "doc_id", F.inline(chains))
     links = in_bounded_groups(buckets, ["start", "head"], "fp").mapInArrow(_links(distance, segments), "a long, b long")
     linked = components(links, "fingerprint-links")
-    groups = distinct.join(linked, distinct.doc_id == linked.node, "left").select(
-        "fp", F.coalesce("component", "doc_id").alias("component_id")
+    groups = written(
+        distinct.join(linked, distinct.doc_id == linked.node, "left").select(
+            "fp", F.coalesce("component", "doc_id").alias("component_id")
+        ),
+        "fingerprint-groups",
     )
     return rows.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"

@@ -97,6 +97,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, *, limit: int = LI
         .select("content", F.lit(version).alias("tokenizer"), "n_tokens")
         .write.mode("append").parquet(cache)
     )
-    return rows.join(known(), "content").select(
+    return rows.join(written(known(), "known-counts"), "content").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
