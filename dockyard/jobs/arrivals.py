@@ -40,14 +40,14 @@ def stream_landing_trips(
     table: str | None = None,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
-    timeout_sec: float = 3600.0,
+    timeout_sec: float | None = None,
 ) -> int:
     """Append every trip file landed so far to the table at ``table_path``.
 
     Runs until the files present at start are processed (or, with
     ``stop_after_batches``, stops after that many micro-batches; a later call
     resumes from the checkpoint).  ``table`` names the folder in the catalog.
-    Returns the number of batches run.
+    Returns the number of batches run; raises TimeoutError if ``timeout_sec`` passes first.
     """
     stream = landing_stream(
         spark, landing, format="csv", schema=schemas.TRIPS, max_files_per_trigger=max_files_per_trigger,
@@ -55,7 +55,10 @@ def stream_landing_trips(
     query = append_stream(stream, table_path, checkpoint)
     try:
         if stop_after_batches is None:
-            query.awaitTermination(timeout_sec)
+            if timeout_sec is None:
+                query.awaitTermination()
+            elif not query.awaitTermination(timeout_sec):
+                raise TimeoutError(f"the stream over {landing} wasn't done after {timeout_sec} s; run it again to go on")
         else:
             _await_batches(query, stop_after_batches, timeout_sec)
     finally:
@@ -68,11 +71,13 @@ def stream_landing_trips(
     return len(query.recentProgress)
 
 
-def _await_batches(query, n: int, timeout_sec: float) -> None:
+def _await_batches(query, n: int, timeout_sec: float | None) -> None:
     import time
 
-    deadline = time.monotonic() + timeout_sec
-    while query.isActive and time.monotonic() < deadline:
+    deadline = None if timeout_sec is None else time.monotonic() + timeout_sec
+    while query.isActive:
+        if deadline is not None and time.monotonic() > deadline:
+            raise TimeoutError(f"{n} batches weren't done after {timeout_sec} s")
         done = [p for p in query.recentProgress if p.numInputRows is not None]
         if len(done) >= n:
             return

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dockyard.jobs.common import read_feed
 from dockyard.operators.latest import LATEST_BY_JOIN_SQL, latest_versions
+from dockyard.session import reliable_checkpoints
 
 STATION_HOURLY_DEMAND_SQL = """
 WITH latest AS (""" + LATEST_BY_JOIN_SQL.format(table="trips", key="trip_id", version="recorded_at") + """),
@@ -47,8 +48,19 @@ def iso_weekday(day):
 def station_hourly_demand_of(trips: DataFrame, stations: DataFrame) -> DataFrame:
     keep = ["trip_id", "recorded_at", "start_station_id", "start_time", "end_time"]
     closed = latest_versions(trips.select(*keep), "trip_id", "recorded_at").where(F.col("end_time").isNotNull())
+    reliable_checkpoints(trips.sparkSession)
+    # Departures per station, day and hour, kept, so that the trips are worked through once for both results.
+    starts = (
+        closed.groupBy(
+            F.col("start_station_id").alias("station_id"),
+            F.to_date("start_time").alias("day"),
+            F.hour("start_time").alias("start_hour"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
     # The days the trip data covers: two values, read on the driver.
-    span = closed.agg(F.min(F.to_date("start_time")).alias("d0"), F.max(F.to_date("start_time")).alias("d1")).first()
+    span = starts.agg(F.min("day").alias("d0"), F.max("day").alias("d1")).first()
     d0, d1 = F.lit(span.d0), F.lit(span.d1)
     first = F.greatest(F.col("opened_on"), d0)
     last = F.least(F.coalesce(F.col("closed_on"), d1), d1)
@@ -58,15 +70,10 @@ def station_hourly_demand_of(trips: DataFrame, stations: DataFrame) -> DataFrame
     days = open_days.groupBy("station_id", iso_weekday(F.col("day")).alias("weekday")).agg(
         F.count(F.lit(1)).alias("open_days")
     )
-    starts = closed.select(
-        F.col("start_station_id").alias("station_id"),
-        F.to_date("start_time").alias("day"),
-        F.hour("start_time").alias("start_hour"),
-    )
     dep = (
         starts.join(open_days, ["station_id", "day"], "left_semi")
         .groupBy("station_id", iso_weekday(F.col("day")).alias("weekday"), "start_hour")
-        .agg(F.count(F.lit(1)).alias("departures"))
+        .agg(F.sum("n").alias("departures"))
     )
     return dep.join(days, ["station_id", "weekday"]).select(
         "station_id", "weekday", "start_hour", "departures", "open_days",

@@ -5,11 +5,9 @@ before they start (clock or dock faults, kept as a count, left out of the
 figures), and the median, 90th percentile and longest duration in whole
 seconds of the exact elapsed time.
 
-Percentiles use Spark's ``percentile_approx``, a mergeable sketch combined map
-side, so a station holding a large share of all trips is summarised without
-gathering its durations in one task.  With ``ACCURACY`` 10,000 the rank error
-is at most n / 10,000: exact for groups of fewer than 10,000 trips, and within
-0.01% of the rank beyond.
+Percentiles are exact at every group size.  Spark's ``percentile_disc`` counts
+equal values and combines the counts map side, so a station holding a large
+share of all trips costs one entry per distinct second, not per trip.
 """
 
 from __future__ import annotations
@@ -20,10 +18,8 @@ from pyspark.sql import functions as F
 from dockyard.jobs.common import read_feed
 from dockyard.operators.latest import LATEST_BY_JOIN_SQL, latest_versions
 
-ACCURACY = 10_000
-
-# Exact form, for groups below ACCURACY trips: the percentile is the value at
-# 1-based rank ceil(p * n) among the non-negative durations in ascending order.
+# The percentile is the value at 1-based rank ceil(p * n) among the
+# non-negative durations in ascending order.
 TRIP_DURATION_PROFILE_SQL = """
 WITH latest AS (""" + LATEST_BY_JOIN_SQL.format(table="trips", key="trip_id", version="recorded_at") + """),
 closed AS (
@@ -63,12 +59,12 @@ def trip_duration_profile_of(trips: DataFrame) -> DataFrame:
     )
     # Whole seconds of the exact elapsed time; a trip ending before it starts has none.
     valid = F.when(F.col("us") >= 0, F.floor(F.col("us") / F.lit(1_000_000)).cast("bigint"))
-    return closed.groupBy("start_station_id", "start_hour").agg(
+    return closed.withColumn("sec", valid).groupBy("start_station_id", "start_hour").agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.count_if(F.col("us") < 0).alias("n_negative"),
-        F.percentile_approx(valid, 0.5, ACCURACY).alias("median_sec"),
-        F.percentile_approx(valid, 0.9, ACCURACY).alias("p90_sec"),
-        F.max(valid).alias("max_sec"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY sec)").cast("bigint").alias("median_sec"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY sec)").cast("bigint").alias("p90_sec"),
+        F.max("sec").alias("max_sec"),
     )
 
 

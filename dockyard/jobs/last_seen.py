@@ -10,13 +10,12 @@ large share of all trips is combined map side.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.jobs.common import read_feed
 from dockyard.operators.latest import LATEST_BY_JOIN_SQL, latest_versions
+from dockyard.session import reliable_checkpoints
 
 UNSEEN_DAYS = 30
 
@@ -50,20 +49,23 @@ FROM per_bike p FULL OUTER JOIN bikes b ON p.bike_id = b.bike_id
 def bike_last_seen_of(trips: DataFrame, bikes: DataFrame) -> DataFrame:
     keep = ["trip_id", "recorded_at", "bike_id", "start_time", "end_time", "end_station_id"]
     closed = latest_versions(trips.select(*keep), "trip_id", "recorded_at").where(F.col("end_time").isNotNull())
-    # The end of the data: one value, read on the driver.
-    data_end = closed.agg(F.max("end_time")).first()[0]
+    reliable_checkpoints(trips.sparkSession)
+    # One row per bike, kept, so that the trips are worked through once for both results.
     per_bike = (
-        closed.where(F.col("bike_id").isNotNull())
-        .groupBy("bike_id")
+        closed.groupBy("bike_id")
         .agg(
             F.count(F.lit(1)).alias("n_trips"),
             F.max(F.struct("end_time", "trip_id", "end_station_id")).alias("last"),
             F.max("start_time").alias("last_start_time"),
         )
+        .checkpoint()
     )
+    # The end of the data: one value, read on the driver as text, which no session time zone changes.
+    data_end = per_bike.agg(F.max("last.end_time").cast("string")).first()[0]
+    per_bike = per_bike.where(F.col("bike_id").isNotNull())
     listed = bikes.select("bike_id", F.lit(True).alias("listed"), "retired_on")
     joined = per_bike.join(listed, "bike_id", "full_outer")
-    cutoff = F.lit(data_end - _dt.timedelta(days=UNSEEN_DAYS) if data_end is not None else None)
+    cutoff = F.lit(data_end).cast("timestamp_ntz") - F.expr(f"INTERVAL '{UNSEEN_DAYS}' DAY")
     rode_after = F.coalesce(
         F.col("retired_on").isNotNull() & (F.to_date("last_start_time") > F.col("retired_on")), F.lit(False)
     )

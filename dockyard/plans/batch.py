@@ -12,7 +12,8 @@ versions, result tables from the earlier run are set aside under a
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockyard.errors import RunError
 from dockyard.plans.sql import run_script, run_sql
 from dockyard.session import quote_ident
-from dockyard.sinks.export import export_tables, list_persistent_tables
+from dockyard.sinks.export import export_tables
 from dockyard.sinks.sink import Sink
 from dockyard.sources.files import landed_paths
 from dockyard.sources.load import load_table
@@ -28,7 +29,7 @@ from dockyard.sources.load import load_table
 
 @dataclass(frozen=True)
 class FileSet:
-    """Files of one table under their own prefix (subfolder) of the landing folder."""
+    """Files of one table in the landing folder: those named ``<prefix>-<anything>.<anything>``."""
 
     table: str
     prefix: str
@@ -41,27 +42,52 @@ def scan_landing(spark: SparkSession, landing: str, file_sets: Sequence[FileSet]
     """Landed files per table; a file set without any file stops the run."""
     found = {}
     for fs in file_sets:
-        folder = f"{landing.rstrip('/')}/{fs.prefix}"
+        names = f"{fs.prefix}-{fs.glob}"
         try:
-            paths = landed_paths(spark, folder, fs.glob)
+            paths = landed_paths(spark, landing, names)
         except Exception as exc:
             raise RunError(f"scan of {fs.prefix}", exc) from exc
         if not paths:
-            raise RunError(f"scan of {fs.prefix}", FileNotFoundError(f"no file matching {fs.glob!r} in {folder}"))
+            raise RunError(f"scan of {fs.prefix}", FileNotFoundError(f"no file matching {names!r} in {landing}"))
         found[fs.table] = paths
     return found
 
 
+BUILT = "dockyard.built_by_run"
+
+
+def _entries(spark: SparkSession, database: str, pattern: str = "*") -> dict[str, str]:
+    """Kind (TABLE or VIEW) of each persistent entry of the database."""
+    found = (t for t in spark.catalog.listTables(database, pattern) if not t.isTemporary)
+    return {t.name: "VIEW" if (t.tableType or "").upper() == "VIEW" else "TABLE" for t in found}
+
+
+@contextmanager
+def marking_built(spark: SparkSession, database: str) -> Iterator[None]:
+    """Marks the tables and views that the statements inside create, also if one of them fails."""
+    before = _entries(spark, database)
+    try:
+        yield
+    finally:
+        for name, kind in _entries(spark, database).items():
+            if name not in before:
+                spark.sql(f"ALTER {kind} {quote_ident(database)}.{quote_ident(name)} SET TBLPROPERTIES ('{BUILT}' = 'true')")
+
+
 def set_aside(spark: SparkSession, database: str, pattern: str) -> list[str]:
-    """Rename result tables of an earlier run so the statements can rebuild them."""
+    """Rename what the statements of an earlier run built, so that they can build it again.
+
+    These are the result tables and the helper tables and views that carry the run's mark.
+    """
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    moved = []
-    for name in list_persistent_tables(spark, database, pattern):
-        spark.sql(
-            f"ALTER TABLE {quote_ident(database)}.{quote_ident(name)} "
-            f"RENAME TO {quote_ident(database)}.{quote_ident(f'superseded_{stamp}_{name}')}"
-        )
-        moved.append(name)
+    results, moved = _entries(spark, database, pattern), []
+    for name, kind in _entries(spark, database).items():
+        entry = f"{quote_ident(database)}.{quote_ident(name)}"
+        if name.startswith("superseded_"):
+            continue
+        if name in results or any(r.key == BUILT for r in spark.sql(f"SHOW TBLPROPERTIES {entry}").collect()):
+            spark.sql(f"ALTER {kind} {entry} RENAME TO {quote_ident(database)}.{quote_ident(f'superseded_{stamp}_{name}')}")
+            moved.append(name)
     return moved
 
 
@@ -82,7 +108,7 @@ def load_file_sets(
     for fs in file_sets:
         try:
             load_table(
-                spark, f"{landing.rstrip('/')}/{fs.prefix}", f"{database}.{fs.table}",
+                spark, landing, f"{database}.{fs.table}",
                 format=fs.format, schema=fs.schema, files=files[fs.table], mode=mode,
             )
         except Exception as exc:
@@ -113,10 +139,11 @@ def run_batch(
     if (mode or "").lower() == "overwrite":
         set_aside(spark, database, export_pattern)
     try:
-        if statements is not None:
-            run_sql(spark, list(statements), database=database)
-        else:
-            run_script(spark, script, database=database)
+        with marking_built(spark, database):
+            if statements is not None:
+                run_sql(spark, list(statements), database=database)
+            else:
+                run_script(spark, script, database=database)
     except Exception as exc:
         step = f"statement {getattr(exc, 'index', '?')}" if statements is not None else "script"
         raise RunError(step, exc) from exc

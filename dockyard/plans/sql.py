@@ -11,13 +11,16 @@ literals intact, so no statement splitting is done here.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from dockyard.errors import StatementError
+from dockyard.session import new_run_dir
 
 
 @contextmanager
@@ -80,19 +83,70 @@ def run_script(
 ) -> DataFrame:
     """Run a script (a file path, or the text with ``is_path=False``).
 
-    Statements end with ``;``.  The result is the last statement's result.
+    Statements end with ``;``, which the last one may leave out.  The result is
+    the last statement's result.  Settings may come first, one ``SET name=value;``
+    a line: they hold for all statements (``${hiveconf:name}`` stands for a value)
+    and end with the run, so the result is then computed, and stored in the
+    shared work folder, before they go.
     """
     text = read_script(spark, script) if is_path else script
+    settings, text = leading_settings(text)
     if not text.strip():
         raise ValueError("empty script")
-    body = f"BEGIN\n{text}\nEND"
-    with in_database(spark, database):
+    with in_database(spark, database), with_settings(spark, settings):
         try:
-            return spark.sql(body, args=dict(args)) if args else spark.sql(body)
+            result = _run_compound(spark, text, args)
+            if settings and result.columns:
+                folder = new_run_dir(spark, "script-result")
+                result.write.parquet(folder)
+                result = spark.read.parquet(folder)
+            return result
         except Exception as exc:
             raise StatementError(0, text, exc) from exc
 
 
+def _run_compound(spark: SparkSession, text: str, args: Mapping[str, Any] | None) -> DataFrame:
+    run = lambda body: spark.sql(body, args=dict(args)) if args else spark.sql(body)
+    try:
+        return run(f"BEGIN\n{text}\nEND")
+    except ParseException:  # nothing has run yet; the last statement may lack its semicolon
+        try:
+            return run(f"BEGIN\n{text}\n;\nEND")
+        except ParseException:
+            pass
+        raise
+
+
+_SETTING = re.compile(r"\s*SET\s+([\w.:-]+)\s*=\s*([^;\r\n]*?)\s*;[ \t]*(?:--[^\n]*)?(?=\r?\n|$)", re.IGNORECASE)
+_REMARK = re.compile(r"\s*(--[^\n]*(?:\n|$)|/\*.*?\*/)", re.DOTALL)
+
+
+def leading_settings(text: str) -> tuple[dict[str, str], str]:
+    """(settings, rest) of a script; remarks may stand before and between its settings."""
+    settings, at = {}, 0
+    while found := _SETTING.match(text, at) or _REMARK.match(text, at):
+        if found.re is _SETTING:
+            settings[found[1].removeprefix("hiveconf:")] = found[2]
+        at = found.end()
+    return settings, text[at:]
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the duration; afterwards each is as it was, or unset again."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_script(spark: SparkSession, text: str, folder: str) -> str:
     """Store a script as one text file in ``folder`` (shared storage); returns the folder."""
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(folder)

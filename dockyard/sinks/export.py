@@ -11,6 +11,7 @@ can leave some partitions written.  ``overwrite`` is the safe choice for reruns.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -21,7 +22,7 @@ from dockyard.errors import ExportError, ExportTablesError, TypeGuardError
 from dockyard.session import quote_ident
 from dockyard.sinks.sink import Sink
 from dockyard.sinks.typeguard import refused_columns
-from dockyard.sources.formats import write_options
+from dockyard.sources.formats import NULL_MARKER, write_options
 from dockyard.sources.load import normalize_mode, spread_by
 
 REPORT_SCHEMA = "table_name string, n_rows bigint"
@@ -66,8 +67,8 @@ def export_table(
     # A fresh name per export: metrics of a refused export never arrive, and a
     # reused name would make the next export wait for them.
     obs = Observation(f"export_{uuid.uuid4().hex}")
-    markers = marker_collisions(out, sink)
-    counted = out.observe(obs, F.count(F.lit(1)).alias("n_rows"), *markers.values())
+    check_values(out, sink)
+    counted = out.observe(obs, F.count(F.lit(1)).alias("n_rows"))
     try:
         if sink.is_jdbc:
             counted.write.format("jdbc").options(**jdbc_options(sink)).mode(m).save()
@@ -81,33 +82,57 @@ def export_table(
             writer.save(sink.path)
     except Exception as exc:
         raise ExportError(f"export to {sink.describe()} failed: {sink.scrub(str(exc))[:1500]}") from None
-    metrics = obs.get
-    clashing = [name for name in markers if metrics.get(f"marker_{name}")]
-    if clashing:
+    return int(obs.get.get("n_rows", 0))
+
+
+def columns_holding(df: DataFrame, names: Sequence[str], value: str) -> list[str]:
+    """Those of the text columns ``names`` that hold ``value`` somewhere; one scan of these columns."""
+    if not names:
+        return []
+    found = df.agg(*(F.bool_or(F.col(quote_ident(n)) == F.lit(value)).alias(f"c{i}") for i, n in enumerate(names))).first()
+    return [n for n, held in zip(names, found, strict=True) if held]
+
+
+def check_values(df: DataFrame, sink: Sink) -> None:
+    """Refuse, before anything is written, text that would read back as null.
+
+    CSV readers turn the null marker into null whether quoted or not, and a
+    partition folder can't tell empty text from null.
+    """
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    if sink.format == "csv" and (found := columns_holding(df, [n for n in texts if n not in sink.partition_by], sink.null_marker)):
         raise ExportError(
-            f"export to {sink.describe()} wrote values equal to the null marker {sink.null_marker!r} "
-            f"in columns {clashing}; they read back as null: choose another null_marker"
+            f"columns {found} hold text equal to the null marker {sink.null_marker!r}, which would read back "
+            f"as null; nothing was written to {sink.describe()}: choose another null_marker"
+        )
+    if found := columns_holding(df, [n for n in texts if n in sink.partition_by], ""):
+        raise ExportError(
+            f"partition columns {found} hold empty text, which would read back as null; nothing was written to {sink.describe()}"
         )
-    return int(metrics.get("n_rows", 0))
 
 
-def marker_collisions(df: DataFrame, sink: Sink) -> dict:
-    """Per string column of a CSV export, a count of values equal to the null marker.
+def unused_null_marker(df: DataFrame, marker: str = NULL_MARKER) -> str:
+    """``marker``, lengthened until no text of ``df`` equals it."""
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    while columns_holding(df, texts, marker):
+        marker += "N"
+    return marker
 
-    CSV readers turn the marker into null whether quoted or not, so such a
-    value cannot round-trip.  Counted during the write itself (no extra scan).
-    """
-    if sink.format != "csv":
-        return {}
-    return {
-        f.name: F.count_if(F.col(quote_ident(f.name)) == F.lit(sink.null_marker)).alias(f"marker_{f.name}")
-        for f in df.schema.fields
-        if f.dataType.typeName() == "string"
-    }
 
+def read_back(
+    spark: SparkSession, sink: Sink, schema=None, *, split_on: str | None = None, parts: int = 8
+) -> DataFrame:
+    """Read what an export wrote, with the options it was written with.
 
-def read_back(spark: SparkSession, sink: Sink, schema=None) -> DataFrame:
-    """Read what an export wrote, with the options it was written with."""
+    A database table is read by one task unless ``split_on`` names a numeric
+    column; its range is then cut into ``parts``, each read by a task of its own.
+    """
+    if sink.is_jdbc and split_on is not None:
+        reader = spark.read.format("jdbc").options(**jdbc_options(sink)).option("preferTimestampNTZ", "true")
+        low, high = reader.load().agg(F.min(quote_ident(split_on)), F.max(quote_ident(split_on))).first()
+        if low is not None and low < high:
+            reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=parts)
+        return reader.load()
     if sink.is_jdbc:
         return (
             spark.read.format("jdbc").options(**jdbc_options(sink))
@@ -125,10 +150,10 @@ def list_persistent_tables(spark: SparkSession, database: str, pattern: str = "*
     """Names of the database's persistent tables matching ``pattern``, sorted.
 
     ``pattern`` uses catalog syntax: ``*`` matches any text, ``|`` separates
-    alternatives, matching ignores case.  Temporary views never match.
+    alternatives, matching ignores case.  Views never match.
     """
     found = spark.catalog.listTables(database, pattern)
-    return sorted(t.name for t in found if not t.isTemporary and (t.tableType or "").upper() != "TEMPORARY")
+    return sorted(t.name for t in found if not t.isTemporary and (t.tableType or "").upper() not in ("TEMPORARY", "VIEW"))
 
 
 def export_tables(
@@ -177,8 +202,10 @@ def guard_report(spark: SparkSession, df: DataFrame, sink: Sink) -> DataFrame:
 
 
 def destination_rows(spark: SparkSession, sink: Sink) -> int | None:
-    """Rows held by a destination, or None when it does not exist."""
+    """Rows held by a destination, or None when it does not exist; any other error is raised."""
     try:
         return read_back(spark, sink).count()
-    except Exception:
-        return None
+    except Exception as exc:
+        if re.search(r"PATH_NOT_FOUND|does not exist|doesn't exist|TABLE_OR_VIEW_NOT_FOUND", str(exc)):
+            return None
+        raise

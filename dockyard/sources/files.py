@@ -31,6 +31,26 @@ def _parent_key(path_col: Column) -> Column:
     return F.regexp_replace(parent, _SCHEME, "")
 
 
+def _landed(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """Spark's rows of the files directly in ``path``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "false")
+        .load(path)
+    )
+    return files.where(_parent_key(F.col("path")) == F.lit(folder_key(path)))
+
+
+def landed_names(spark: SparkSession, path: str, glob: str = "*.*") -> list[tuple[str, str]]:
+    """(path, name) of the landed files, with each name as ``_metadata.file_name`` gives it to readers of any format.
+
+    That form can differ from the name on disk: a blank is written %20.
+    """
+    rows = _landed(spark, path, glob).select("path", F.col("_metadata.file_name").alias("name")).orderBy("path")
+    return [(r.path, r.name) for r in rows.collect()]
+
+
 def scan_files(spark: SparkSession, path: str, glob: str = "*.*") -> DataFrame:
     """One row per landed file: ``path, file_name, modification_time, length, content``.
 
@@ -38,14 +58,7 @@ def scan_files(spark: SparkSession, path: str, glob: str = "*.*") -> DataFrame:
     only read when that column is used.  A row holds a whole file, so this is
     an inventory of files; tabular files are loaded with ``load_table``.
     """
-    key = folder_key(path)
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "false")
-        .load(path)
-    )
-    return files.where(_parent_key(F.col("path")) == F.lit(key)).select(
+    return _landed(spark, path, glob).select(
         "path",
         F.regexp_extract("path", "[^/]*$", 0).alias("file_name"),
         F.col("modificationTime").alias("modification_time"),

@@ -84,7 +84,8 @@ def read_options(fmt: str, *, null_marker: str = NULL_MARKER, multiline: bool =
         return csv_read_options(null_marker=null_marker, multiline=multiline)
     if fmt == "json":
         return json_read_options()
-    return {}
+    # Files landed at different times may hold different columns; all of them count.
+    return {"mergeSchema": "true"}
 
 
 def write_options(fmt: str, *, null_marker: str = NULL_MARKER, line_sep: str = "\n") -> dict[str, str]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockyard.session import database_location, quote_ident, split_table_name, sql_string
-from dockyard.sources.files import scan_files
+from dockyard.sources.files import landed_names
 from dockyard.sources.formats import NULL_MARKER
 from dockyard.sources.load import read_landed
 
@@ -67,8 +67,7 @@ def stage_new_files(
 ) -> StagedLoad:
     """Write the rows of not-yet-loaded landed files to a fresh staging folder."""
     done = loaded_keys(spark, table)
-    landed = scan_files(spark, landing, glob).select("path", "file_name").orderBy("path").collect()
-    new = [(r.path, r.file_name) for r in landed if file_key(r.file_name) not in done]
+    new = [(path, name) for path, name in landed_names(spark, landing, glob) if file_key(name) not in done]
     db, name = split_table_name(spark, table)
     folder = f"{database_location(spark, db)}/_increments/{name}/load-{uuid.uuid4().hex}"
     if not new:

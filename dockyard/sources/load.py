@@ -20,7 +20,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from dockyard.errors import LoadError, reason
 from dockyard.session import database_location, quote_ident, split_table_name, sql_string
@@ -55,6 +55,8 @@ def read_landed(
         raise ValueError(f"format must be one of {FILE_FORMATS}, not {format!r}")
     if fmt in TEXT_FORMATS and schema is None:
         raise ValueError(f"{fmt} loads need a schema; types are never guessed")
+    if fmt in TEXT_FORMATS and not options:
+        return _read_strictly(spark, paths, fmt, schema, read_options(fmt, null_marker=null_marker, multiline=multiline))
     reader = spark.read.format(fmt).options(**read_options(fmt, null_marker=null_marker, multiline=multiline))
     if options:
         reader = reader.options(**dict(options))
@@ -63,6 +65,42 @@ def read_landed(
     return reader.load([escape_glob(p) for p in paths])
 
 
+def _read_strictly(
+    spark: SparkSession, paths: list[str], fmt: str, schema: StructType | str, options: Mapping[str, str]
+) -> DataFrame:
+    """Text files whose values must fit the schema as they stand.
+
+    Spark's readers round a decimal with too many digits, turn a JSON number in a text
+    field into text, and read a JSON array as several rows.  All of these fail here.
+    """
+    want = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    decimals = {f.name: f.dataType for f in want.fields if isinstance(f.dataType, DecimalType)}
+    as_text = StructType([StructField(f.name, StringType()) if f.name in decimals else f for f in want.fields])
+    files = [escape_glob(p) for p in paths]
+    if fmt == "csv":
+        rows = spark.read.format(fmt).options(**options).schema(as_text).load(files)
+    else:
+        value, json = F.col("value"), F.parse_json("value")
+        kind = lambda name: F.schema_of_variant(F.variant_get(json, f"$['{name}']", "variant"))
+        texts = [f.name for f in want.fields if isinstance(f.dataType, StringType) and "'" not in f.name]
+        fits = F.schema_of_variant(json).startswith("OBJECT")
+        for name in texts:
+            fits &= F.coalesce(kind(name), F.lit("VOID")).isin("STRING", "VOID")
+        failed = F.raise_error(F.concat(F.lit("not an object with the declared types: "), F.substring(value, 1, 200)))
+        checked = F.when(F.coalesce(fits, F.lit(False)), value).otherwise(failed.cast("string"))
+        lines = spark.read.text(files).where(F.trim(value) != "")
+        rows = lines.select(F.from_json(checked, as_text, dict(options)).alias("row"))
+        rows = rows.select(*(F.col("row")[f.name].alias(f.name) for f in want.fields))
+    return rows.withColumns({name: _exact_decimal(name, kind) for name, kind in decimals.items()}) if decimals else rows
+
+
+def _exact_decimal(name: str, kind: DecimalType) -> Column:
+    text = F.col(quote_ident(name))
+    fits = text.rlike(rf"^\s*[+-]?\d*(\.\d{{0,{kind.scale}}}0*)?\s*$")
+    failed = F.raise_error(F.concat(F.lit(f"{name} is no {kind.simpleString()}: "), text))
+    return F.when(text.isNull() | fits, text.cast(kind)).otherwise(failed.cast(kind))
+
+
 def load_table(
     spark: SparkSession,
     path: str,

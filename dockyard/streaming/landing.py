@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from dockyard.sources.formats import NULL_MARKER, read_options
 
+# Spark leaves out files a week older than the newest one by default; a landed file counts whatever its time.
+ANY_AGE = "36500d"
+
 
 def landing_stream(
     spark: SparkSession,
@@ -34,6 +37,7 @@ def landing_stream(
         .schema(schema)
         .options(**read_options(format, null_marker=null_marker))
         .option("pathGlobFilter", glob)
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -23,11 +23,28 @@ GOOD = [
 def landing(spark, scratch):
     rows = odd_frame(spark)
     root = os.path.join(scratch, "landing")
-    export_table(rows, Sink.files("csv", os.path.join(root, "rows")))
-    export_table(rows, Sink.files("json", os.path.join(root, "more")))
+    os.makedirs(root)
+    for name, fmt in (("rows", "csv"), ("more", "json")):
+        written = os.path.join(scratch, name)
+        export_table(rows, Sink.files(fmt, written))
+        for file in os.listdir(written):
+            if file.startswith("part-"):
+                os.rename(os.path.join(written, file), os.path.join(root, f"{name}-{file}"))
     return root
 
 
+def test_rerun_after_a_stop_rebuilds_helper_tables_and_views(spark, database, landing, scratch):
+    sink = Sink.files("parquet", os.path.join(scratch, "export"))
+    helpers = ["CREATE TABLE helper USING parquet AS SELECT * FROM rows", "CREATE VIEW res_view AS SELECT 1 AS one"]
+    with pytest.raises(RunError):
+        run_batch(spark, landing, database, SETS, sink, statements=[*helpers, "SELECT * FROM missing"])
+    spark.sql(f"CREATE TABLE {database}.other USING parquet AS SELECT 5 AS own")
+    got = run_batch(spark, landing, database, SETS, sink, statements=[*helpers, *GOOD], mode="overwrite").collect()
+    assert [r.table_name for r in got] == ["res_count", "res_labels"]  # a view is no table to export
+    assert spark.table(f"{database}.helper").count() == odd_frame(spark).count()
+    assert spark.table(f"{database}.other").count() == 1
+
+
 def test_run_exports_every_result_table(spark, database, landing, scratch):
     sink = Sink.files("parquet", os.path.join(scratch, "export"))
     got = [tuple(r) for r in run_batch(spark, landing, database, SETS, sink, statements=GOOD).collect()]
