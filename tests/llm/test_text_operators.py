@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import collections
-import hashlib
 import itertools
 import zlib
 
@@ -217,5 +216,3 @@ def test_results_keep_repeated_rows(docs):
     assert remove_copied_passages(twice).count() == n
     assert remove_repeated_lines(twice).count() == n
     assert pack_documents(twice, tokenizer_path("word_bpe_49k.json")).where("piece = 0").count() == n
-    digest = lambda text: hashlib.sha256((text or "").encode()).hexdigest()
-    assert digest(None) == digest("")
