@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from dockyard import schemas
 from dockyard.plans.batch import FileSet
+from dockyard.sources.formats import NULL_MARKER
 from dockyard.sources.load import load_table
-
+from dockyard.sources.quarantine import load_with_quarantine
 
 # How each feed lands: table, prefix under the landing folder, file format, types.
 FEEDS = (
@@ -32,6 +33,15 @@ def load_trips_csv(spark: SparkSession, landing: str, table: str, *, mode: str |
     return load_table(spark, landing, table, format="csv", schema=schemas.TRIPS, mode=mode)
 
 
+def load_trips_with_quarantine(
+    spark: SparkSession, landing: str, table: str, quarantine: str, *, null_marker: str = NULL_MARKER
+) -> DataFrame:
+    """Trip CSV files into a typed table, malformed records into a quarantine, which is returned."""
+    return load_with_quarantine(
+        spark, landing, table, quarantine, schema=schemas.TRIPS, key="trip_id", null_marker=null_marker
+    )
+
+
 def load_riders_json(spark: SparkSession, landing: str, table: str, *, mode: str | None = None) -> DataFrame:
     """Rider profile versions from JSON-lines files, every version and repeat kept."""
     return load_table(spark, landing, table, format="json", schema=schemas.RIDERS, mode=mode)

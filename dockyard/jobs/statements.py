@@ -57,6 +57,12 @@ WHERE CAST(start_time AS DATE) BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
   AND lower(regexp_replace(rider_type, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) = 'member'
 GROUP BY hour(start_time)
 """
+SQL_SCRIPT_WITH_SETTINGS_SQL = """
+SELECT b.model, COUNT(DISTINCT t.trip_id) AS n_trips, 'Asia/Tokyo' AS session_zone
+FROM trips t JOIN bikes b ON t.bike_id = b.bike_id
+WHERE CAST(t.start_time AS DATE) BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+GROUP BY b.model
+"""
 
 
 def district_trips_script() -> str:
@@ -90,6 +96,14 @@ def sql_parameterized(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips_per_hour(spark, ws.database, **TRIPS_PER_HOUR_ARGS)
 
 
+def sql_script_with_settings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """June trips per bike model, from a script file that begins with its own settings."""
+    ws = work_space(spark, "sql_script_with_settings")
+    attach_feeds(spark, ws, source_dir, ("trips", "bikes"))
+    script = resources.files("dockyard.sql").joinpath("model_trips.sql").read_text(encoding="utf-8")
+    return run_script(spark, write_script(spark, script, ws.path("scripts", "model_trips")), database=ws.database)
+
+
 STOP_ON_FAILURE_STATEMENTS = [
     "CREATE TABLE s1 USING parquet AS SELECT COUNT(*) AS n_rows FROM trips",
     "SELECT * FROM trips_that_do_not_exist",
@@ -99,7 +113,7 @@ STOP_ON_FAILURE_STATEMENTS = [
 
 def statement_outcomes(spark: SparkSession, statements: list[str], tables: list[str | None],
                        database: str) -> tuple[DataFrame, StatementError | None]:
-    """Run statements; report (idx, status, table_exists) per statement and the error."""
+    """Run statements; report (idx, status, table_exists, error) per statement, and the error raised."""
     error = None
     try:
         run_sql(spark, statements, database=database)
@@ -114,8 +128,8 @@ def statement_outcomes(spark: SparkSession, statements: list[str], tables: list[
         else:
             status = "not_run"
         exists = bool(table) and spark.catalog.tableExists(f"{database}.{table}")
-        rows.append((idx, status, exists))
-    return report(spark, rows, "idx int, status string, table_exists boolean"), error
+        rows.append((idx, status, exists, str(error) if status == "failed" else None))
+    return report(spark, rows, "idx int, status string, table_exists boolean, error string"), error
 
 
 def sql_stop_on_failure(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from dockyard.jobs import (
     revenue,
     rider_plans,
     statements,
+    under_way,
 )
 from helpers import assert_same_rows
 
@@ -51,6 +52,8 @@ JOBS = [
     (last_seen.bike_last_seen, last_seen.BIKE_LAST_SEEN_SQL),
     (demand.station_hourly_demand, demand.STATION_HOURLY_DEMAND_SQL),
     (retention.rider_retention, retention.RIDER_RETENTION_SQL),
+    (statements.sql_script_with_settings, statements.SQL_SCRIPT_WITH_SETTINGS_SQL),
+    (under_way.peak_trips_under_way, under_way.PEAK_TRIPS_UNDER_WAY_SQL),
 ]
 
 
@@ -77,5 +80,6 @@ def test_parameters_with_a_quote_return_nothing(spark, sf0001):
 
 
 def test_stop_on_failure_report(spark, sf0001):
-    rows = [tuple(r) for r in statements.sql_stop_on_failure(spark, sf0001).collect()]
-    assert sorted(rows) == [(1, "done", True), (2, "failed", False), (3, "not_run", False)]
+    rows = sorted(tuple(r) for r in statements.sql_stop_on_failure(spark, sf0001).collect())
+    assert [r[:3] for r in rows] == [(1, "done", True), (2, "failed", False), (3, "not_run", False)]
+    assert rows[1][3].startswith("statement 2 failed") and rows[0][3] is rows[2][3] is None
