@@ -119,6 +119,15 @@ def unused_null_marker(df: DataFrame, marker: str = NULL_MARKER) -> str:
     return marker
 
 
+def database_query(spark: SparkSession, sink: Sink, query: str, *, first: str | None = None) -> DataFrame:
+    """Rows of a query that a JDBC sink's database answers; ``first`` is a statement run before it in the same session."""
+    options = {**jdbc_options(sink), "query": query}
+    del options["dbtable"]
+    if first:
+        options["sessionInitStatement"] = first
+    return spark.read.format("jdbc").options(**options).load()
+
+
 def read_back(
     spark: SparkSession, sink: Sink, schema=None, *, split_on: str | None = None, parts: int = 8
 ) -> DataFrame:
@@ -129,7 +138,8 @@ def read_back(
     """
     if sink.is_jdbc and split_on is not None:
         reader = spark.read.format("jdbc").options(**jdbc_options(sink)).option("preferTimestampNTZ", "true")
-        low, high = reader.load().agg(F.min(quote_ident(split_on)), F.max(quote_ident(split_on))).first()
+        column = '"' + split_on.replace('"', '""') + '"'
+        low, high = database_query(spark, sink, f'SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {sink.table}').first()
         if low is not None and low < high:
             reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=parts)
         return reader.load()
