@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockyard.jobs.common import read_feed
 from dockyard.operators.latest import latest_by_join_sql, latest_versions
@@ -45,35 +46,33 @@ def trip_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return missing_references(read_feed(spark, source_dir, "trips"), refs)
 
 
-# Buckets of the current-state tables.  None rewrites the table per batch; a
-# count N rewrites only the buckets a batch touches, which pays off for large
-# tables receiving batches much smaller than N keys (delivery batches full of
-# new trip ids touch every bucket, so they gain nothing from buckets).
-CURRENT_TABLE_BUCKETS: int | None = None
+START_MONTH = "start_month"
 
 
-def upsert_trip_deliveries(
-    spark: SparkSession, table: str, batches: Iterable[DataFrame], *, buckets: int | None = CURRENT_TABLE_BUCKETS
-) -> DataFrame:
+def upsert_trip_deliveries(spark: SparkSession, table: str, batches: Iterable[DataFrame]) -> DataFrame:
     """Merge trip delivery batches, one after another, into ``table`` keyed by trip_id.
 
     Each trip keeps the version with the latest ``recorded_at`` whatever order
-    the batches come in; a replayed batch changes nothing.  Returns the trip
-    columns of the table (without a bucket column).
+    the batches come in; a replayed batch changes nothing.  The table is partitioned by
+    ``start_month``, so a batch rewrites only the months its trips started in.  Returns
+    the table's trip columns.
     """
     for batch in batches:
-        merge_latest(spark, table, batch, "trip_id", "recorded_at", buckets=buckets)
-    return spark.table(table).drop(BUCKET_COLUMN)
+        rows = batch.withColumn(START_MONTH, F.date_format("start_time", "yyyy-MM"))
+        merge_latest(spark, table, rows, "trip_id", "recorded_at", partition=START_MONTH)
+    return spark.table(table).drop(START_MONTH)
 
 
 def merge_rider_changes(
-    spark: SparkSession, table: str, changes: DataFrame, *, buckets: int | None = CURRENT_TABLE_BUCKETS
+    spark: SparkSession, table: str, changes: DataFrame, *, buckets: int | None = None
 ) -> DataFrame:
     """Upsert rider profile changes into ``table`` by rider_id, newest version winning.
 
     New accounts are inserted; a change older than the stored version of its
     account is ignored, so applying the same changes twice is a no-op.
-    Returns the rider columns of the table (without a bucket column).
+    Changes come from accounts of every age, so by default the table is rewritten whole; with
+    ``buckets`` only the touched ones are, which pays off when a batch has far fewer accounts
+    than the table has buckets.  Returns the table's rider columns.
     """
     merge_latest(spark, table, changes, "rider_id", "updated_at", buckets=buckets)
     return spark.table(table).drop(BUCKET_COLUMN)

@@ -101,3 +101,28 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, database):
     changed = {b for b in after if before.get(b) != after[b]}
     assert len(changed) == 1
     assert_same_rows(spark.table(table).drop(BUCKET_COLUMN), expected)
+
+
+def test_partitioned_merge_moves_keys_and_leaves_other_partitions_alone(spark, database):
+    from pyspark.sql import functions as F
+
+    at = lambda v: _dt.datetime(2025, 3, v)
+    ddl = "k bigint, v timestamp_ntz, month string"
+    batches = [
+        [(1, at(1), "2025-01"), (2, at(1), "2025-01"), (3, at(1), "2025-02"), (9, at(1), "2024-12")],
+        [(3, at(2), "2025-03"), (2, at(3), "2025-02")],  # month 2 loses key 3 and gains key 2
+        [(2, at(2), "2025-04"), (None, at(1), "2025-03")],  # key 2 comes late: its month 4 stays empty
+        [(None, at(4), "2025-01"), (3, at(5), "2025-01")],  # month 3 is left without rows
+    ]
+    expected = spark.createDataFrame(
+        [(1, at(1), "2025-01"), (2, at(3), "2025-02"), (3, at(5), "2025-01"), (9, at(1), "2024-12"), (None, at(4), "2025-01")], ddl
+    )
+    files = lambda table: {r[0]: r[1] for r in spark.table(table).select("month", F.input_file_name()).collect()}
+    for order in ([0, 1, 2, 3], [3, 1, 0, 2, 1, 0]):
+        table = f"{database}.by_month_{''.join(map(str, order))}"
+        for step, i in enumerate(order):
+            before = files(table) if step else {}
+            merge_latest(spark, table, spark.createDataFrame(batches[i], ddl), "k", "v", partition="month")
+            if i and "2024-12" in before:
+                assert files(table)["2024-12"] == before["2024-12"]
+        assert_same_rows(spark.table(table), expected)
