@@ -119,14 +119,14 @@ def embedding_groups(
     n_links counts the other vectors linked directly, component_id is the smallest vec_id
     reachable over links, and kept marks the one representative of each group.  A vector that
     is null or zero, holds nulls or values that aren't finite, or has no label is linked with none;
-    so are vectors of different lengths.  The centres are fitted on at most about ``sample``
+    so are vectors without a vec_id and those of different lengths.  The centres are fitted on at most about ``sample``
     distinct vectors; every vector is indexed.  Close pairs are missed only if neither's nearest
     cell is among the other's ``guests`` nearest ones within ``slack`` of its best cosine.
     """
     spark = rows.sparkSession
     ids = rows.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>"))
     usable = F.coalesce(
-        F.col("label").isNotNull()
+        F.col("vec_id").isNotNull() & F.col("label").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0),
         F.lit(False),
@@ -162,4 +162,4 @@ def embedding_groups(
     )
     alone = ids.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     out = good.join(judged, ["label", "embedding"]).select("vec_id", "n_links", "component_id").unionByName(alone)
-    return out.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+    return out.select("*", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))

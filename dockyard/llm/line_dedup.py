@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockyard.llm.links import written
+from dockyard.llm.links import free_names, written
 
 BLANKS = " \t\r\x0b\x0c"
 
@@ -45,7 +45,7 @@ def kept_parts(docs: DataFrame) -> DataFrame:
     ``parts`` lists the first and last line number of each stretch that stays, in order; a last
     number of null means the end of the text.
     """
-    windows = written(line_windows(docs), "line-windows")
+    windows = written(line_windows(docs.where("doc_id is not null")), "line-windows")
     first = written(
         windows.groupBy("window", "check")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
@@ -71,20 +71,21 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A text that loses nothing is unchanged to the byte; a null text stays null and has no
     lines; a text may become empty.  Lines are equal if they are the same but for blanks
-    around them.  Blank lines below a removed passage go with it.  doc_id is taken as unique
-    and not null; repeated rows with one doc_id all lose what any of them loses.
+    around them.  Blank lines below a removed passage go with it.  doc_id is taken as unique:
+    repeated rows with one doc_id all lose what any of them loses; rows without one lose nothing.
     """
-    parts = kept_parts(docs).select(F.col("doc_id").alias("_doc_id"), F.col("parts").alias("_parts"))
+    key, parts, lines, kept = free_names(docs, "doc_id", "parts", "lines", "kept")
+    cuts = kept_parts(docs).select(F.col("doc_id").alias(key), F.col("parts").alias(parts))
     # The lines are made below the join, so that no later expression splits a text again.
-    split = docs.select(*(c for c in docs.columns if c != "text"), F.split("text", "\n").alias("_lines"))
-    both = split.join(parts.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc_id"), "left")
-    size = F.size("_lines")
-    kept = F.flatten(F.transform("_parts", lambda p: F.slice(
-        F.col("_lines"), p["from"] + 1, F.coalesce(p["to"] + 1, size) - p["from"]
+    split = docs.select(*(c for c in docs.columns if c != "text"), F.split("text", "\n").alias(lines))
+    both = split.join(cuts.hint("shuffle_hash"), F.col("doc_id") == F.col(key), "left")
+    size = F.size(lines)
+    stretches = F.flatten(F.transform(parts, lambda p: F.slice(
+        F.col(lines), p["from"] + 1, F.coalesce(p["to"] + 1, size) - p["from"]
     )))
-    lines = both.withColumn("_kept", F.when(F.col("_parts").isNull(), F.col("_lines")).otherwise(kept))
-    n_lines = F.when(F.col("_lines").isNull(), 0).otherwise(size)
-    text = F.array_join("_kept", "\n")
+    done = both.withColumn(kept, F.when(F.col(parts).isNull(), F.col(lines)).otherwise(stretches))
+    n_lines = F.when(F.col(lines).isNull(), 0).otherwise(size)
+    text = F.array_join(kept, "\n")
     columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
-    n_removed = F.when(F.col("_parts").isNull(), 0).otherwise(size - F.size("_kept"))
-    return lines.select(*columns, n_lines.alias("n_lines"), n_removed.alias("n_removed_lines"))
+    n_removed = F.when(F.col(parts).isNull(), 0).otherwise(size - F.size(kept))
+    return done.select(*columns, n_lines.alias("n_lines"), n_removed.alias("n_removed_lines"))

@@ -32,6 +32,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with underscores before them, so many that no column of ``df`` has one of them."""
+    taken, mark = {c.lower() for c in df.columns}, "_"
+    while any(mark + name in taken for name in names):
+        mark += "_"
+    return [mark + name for name in names]
+
+
 def in_bounded_groups(rows: DataFrame, keys: list[str], member: str, part_rows: int = PART_ROWS) -> DataFrame:
     """``rows`` dealt out so that all rows of a ``group_id`` stand together in one task.
 

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockyard.llm.links import written
+from dockyard.llm.links import free_names, written
 from dockyard.llm.words import Texts, span_hashes, text_slices, window_hashes
 
 WINDOW_WORDS = 50
@@ -140,13 +140,14 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     A word goes if a window of 50 words around it also stands in a document with a smaller
     doc_id; the input decides, not what is left of it.  A text that loses nothing is unchanged
     to the byte; a null text stays null and has no words.  Copies within one document stay.
-    doc_id is taken as unique and not null; rows that share one are cut alike.
+    doc_id is taken as unique: rows that share one are cut alike, and rows without one lose nothing.
     """
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed_words")]
     docs = docs.select(*columns)
     copied, open_runs = copied_runs(docs)
-    as_key = lambda runs: runs.withColumnRenamed("doc_id", "_doc_id").hint("shuffle_hash")
-    on = F.col("doc_id") == F.col("_doc_id")
+    key, cuts = free_names(docs, "doc_id", "runs")
+    as_key = lambda runs: runs.withColumnRenamed("doc_id", key).hint("shuffle_hash")
+    on = F.col("doc_id") == F.col(key)
     windows = docs.select("doc_id", "text").join(as_key(open_runs), on).select(F.col("doc_id").cast("long"), "text", "runs").mapInArrow(
         _windows, "doc_id long, first int, window long, check int"
     )
@@ -155,7 +156,7 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     earlier = written(earlier.where("source < last"), "earlier-windows")
     single = windows.join(earlier, ["window", "check"]).where("source < doc_id")
     single = single.select("doc_id", F.array(F.struct("first", F.lit(1).alias("count"))).alias("runs"))
-    runs = copied.unionByName(single).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).cast(RUNS).alias("_runs"))
+    runs = copied.unionByName(single).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).cast(RUNS).alias(cuts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,6 +177,6 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
                 )
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.join(as_key(runs), on, "left").select(*columns, "_runs").mapInArrow(
+    return docs.join(as_key(runs), on, "left").select(*columns, cuts).mapInArrow(
         run, f"{fields}, n_words long, n_removed_words long"
     )

@@ -116,6 +116,7 @@ def simhash_groups(
     component_id is the smallest doc_id reachable over links of at most ``distance``
     differing bits.  Texts without words share the fingerprint zero and are linked like
     any others; a null text counts as empty; repeated rows are returned as often as they stand.
+    Rows without a doc_id get the component of their fingerprint, if a row with one shares it, and link no others.
     """
     rows = written(fingerprints(docs, shingle_words), "fingerprints")
     distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
@@ -125,7 +126,7 @@ def simhash_groups(
         F.struct(F.lit(i).alias("start"), _rotated(F.col("fp"), i * width).bitwiseAND(F.lit((1 << exact) - 1)).alias("head"))
         for i in range(segments)
     ))
-    buckets = distinct.select("fp", "doc_id", F.inline(chains))
+    buckets = distinct.where("doc_id is not null").select("fp", "doc_id", F.inline(chains))
     links = in_bounded_groups(buckets, ["start", "head"], "fp").mapInArrow(_links(distance, segments), "a long, b long")
     linked = components(links, "fingerprint-links")
     groups = written(

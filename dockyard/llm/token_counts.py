@@ -90,7 +90,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, *, limit: int = LI
         return stored.groupBy("content").agg(F.first("n_tokens").alias("n_tokens"))
 
     missing = rows.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(known(), "content", "left_anti")
-    texts = docs.select("doc_id", "text").join(missing.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    ids = missing.select(F.col("doc_id").alias("id")).distinct().hint("shuffle_hash")
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     (
         texts.select(digest.alias("content"), "text")
         .mapInArrow(run, "content binary, n_tokens long")

@@ -113,3 +113,11 @@ def test_embedding_groups(spark, monkeypatch):
     assert sum(found[i]["component_id"] == group[i] for i in found) >= 0.99 * len(found)
     assert all(r["kept"] == (r["component_id"] == i) for i, r in found.items())
     assert embedding_groups(df.where("false")).count() == 0
+
+
+def test_vectors_without_an_id_stand_alone(spark):
+    rows = [(2, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (None, [1.0, 0.001], 1), (5, [1.0, 0.002], 1), (7, [0.0, 1.0], 1)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = [tuple(r)[:4] for r in embedding_groups(docs).collect()]
+    expected = [(2, 1, 2, True), (5, 1, 2, False), (7, 0, 7, True), (None, 0, None, True), (None, 0, None, True)]
+    assert sorted(found, key=str) == sorted(expected, key=str)

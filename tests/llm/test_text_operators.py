@@ -208,6 +208,25 @@ def test_license_notices(spark, empty):
     assert license_notices(empty).count() == 0
 
 
+def test_rows_without_an_id_and_clashing_columns(spark, scratch):
+    """Rows without a doc_id keep their texts and are counted; columns named like inner ones survive."""
+    text = "\n".join(f"word{i} and{i} more{i} lines{i}" for i in range(30))
+    rows = [(1, text), (2, text), (None, text), (None, f"{text} tail"), (None, None), (3, None)]
+    taken = ["_doc_id", "_RUNS", "_lines", "_parts", "_kept", "__kept", "a", "fp", "first", "window"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("*", *(F.lit("mine").alias(c) for c in taken))
+    for cut in (remove_repeated_lines(docs), remove_copied_passages(docs)):
+        found = cut.collect()
+        assert all(r[c] == "mine" for r in found for c in taken)
+        left = sorted(((r["doc_id"], (r["text"] or "").strip()) for r in found), key=str)
+        assert left == sorted([(1, text), (2, ""), (None, text), (None, f"{text} tail"), (None, ""), (3, "")], key=str)
+    path = tokenizer_path("word_bpe_49k.json")
+    counts = count_tokens(docs, path, f"{scratch}/counts").collect()
+    full = Tokenizer.from_file(path)
+    expected = [len(full.encode(t or "", add_special_tokens=False).ids) for _, t in rows]
+    assert sorted(r["n_tokens"] for r in counts) == sorted(expected)
+    assert keep_one_per_group(docs, simhash_groups(docs)).columns == docs.columns
+
+
 def test_results_keep_repeated_rows(docs):
     """Rows that stand twice are returned twice."""
     twice = docs.unionByName(docs.where(F.col("doc_id") < 100))
