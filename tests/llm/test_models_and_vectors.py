@@ -115,6 +115,24 @@ def test_embedding_groups(spark, monkeypatch):
     assert embedding_groups(df.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_no_link_of_a_hot_group_is_missed(spark, kind):
+    """A third of the vectors are near copies of one, many times more than a cell holds."""
+    rng = np.random.default_rng(6)
+
+    def near(vectors, noise):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) + noise * rng.normal(size=vectors.shape)
+
+    base = rng.normal(size=(1200, 32))
+    vectors = np.concatenate([base, near(base[:800], 0.03), near(np.repeat(base[:1], 1000, 0), 0.025)]).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], f"vec_id long, embedding array<{kind}>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_groups(df.repartition(4), cell_rows=30).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert 0.2 < (linked[2000:] / 1000).mean() < 0.98
+    assert [found[i] for i in range(len(vectors))] == linked.tolist()
+
+
 def test_vectors_without_an_id_stand_alone(spark):
     rows = [(2, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (None, [1.0, 0.001], 1), (5, [1.0, 0.002], 1), (7, [0.0, 1.0], 1)]
     docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
