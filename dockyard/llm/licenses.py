@@ -6,7 +6,7 @@ notice lies whole in some window.  A window whose smallest hash equals the notic
 any of the hash functions (each is a band of one row) becomes a candidate.  A notice of
 which 80 % of the shingles stand in the window has a similarity of over a third with
 it and is missed by all 24 bands about once in 50,000 times.  The share of the notice's shingles that the
-window really holds then decides.
+window really holds then decides.  A notice of fewer than five words is one shingle and looked up as it is.
 """
 
 from __future__ import annotations
@@ -23,20 +23,60 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 24
 
-# Short notices under which texts are published, by SPDX identifier.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met:"
+)
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License"
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+
+# Notices under which texts are published and clauses that tell licences apart, by SPDX identifier.
+# Those of one family differ in more than a fifth of their shingles.
 NOTICES = {
+    "0BSD": "for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS",
+    "AGPL-3.0": _GNU.format("Affero General Public License", "3"),
+    "All rights reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met:",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "BSD": _BSD,
+    "BSD-2-Clause": "and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE",
+    "BSD-3-Clause": f"{_BSD} Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.",
+    "BSD-3-Clause (names)": "nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "CC-BY-4.0": _CC.format("Attribution"),
+    "CC-BY-4.0 (short)": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-NC-4.0 (work)": _CC.format("Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _CC.format("Attribution-NonCommercial-ShareAlike"),
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-SA-4.0 (work)": _CC.format("Attribution-ShareAlike"),
+    "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
+    "to this software to the public domain worldwide.",
+    "CC0-1.0 (waiver)": "has waived all copyright and related or neighboring rights to",
+    "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
+    "GPL-2.0": _GNU.format("General Public License", "2"),
+    "GPL-2.0 (only)": "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0 (program)": _GNU.format("General Public License", "3"),
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.1": _GNU.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _GNU.format("Lesser General Public License", "3"),
     "MIT": "Released under the MIT License.",
+    "MIT (licensed)": "Licensed under the MIT License.",
     "MIT (permission)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files, to deal in the Software without restriction",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+    "liable for any damages arising from the use of this software.",
 }
+# Parts of longer notices, reported only where none of these is found.
+PARTS = {"BSD": {"BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause (names)"}, "BSD-3-Clause (names)": {"BSD-3-Clause"}}
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[:128] = 32
@@ -45,10 +85,10 @@ _PLAIN[97:123] = np.arange(97, 123)
 _PLAIN[65:91] = np.arange(97, 123)
 
 
-def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def shingles(texts: Texts, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of every shingle of the texts; signs count as blanks."""
     plain = Texts(_PLAIN[texts.buf], texts.offsets)
-    first, hashes = plain.windows(SHINGLE_WORDS)
+    first, hashes = plain.windows(words)
     return plain.text_of_word[first], hashes
 
 
@@ -64,21 +104,31 @@ class Notices:
         (_, _, texts), = text_slices(pa.array([notices[n] for n in self.names]))
         text, hashes = shingles(texts)
         self.sets = [np.unique(hashes[text == i]) for i in range(len(self.names))]
-        if short := [n for n, s in zip(self.names, self.sets, strict=True) if not len(s)]:
-            raise ValueError(f"notices of fewer than {SHINGLE_WORDS} words: {short}")
+        self.short: dict[int, list[tuple[int, np.uint64]]] = {}
+        for words in range(1, SHINGLE_WORDS):
+            text, hashes = shingles(texts, words)
+            for i in np.flatnonzero(np.bincount(text, minlength=len(self.names)) == 1).tolist():
+                self.short.setdefault(words, []).append((i, hashes[text == i][0]))
+        known = {i for found in self.short.values() for i, _ in found}
+        if empty := [n for i, n in enumerate(self.names) if not len(self.sets[i]) and i not in known]:
+            raise ValueError(f"notices without words: {empty}")
         self.steps: dict[int, list[int]] = {}
         for i, own in enumerate(self.sets):
-            self.steps.setdefault(1 << max(0, len(own) - 1).bit_length(), []).append(i)
+            if len(own):
+                self.steps.setdefault(1 << max(0, len(own) - 1).bit_length(), []).append(i)
         self.by = _multipliers()
-        self.least = np.array([[(own * m).min() for own in self.sets] for m in self.by])
+        self.least = np.array([[(own * m).min() if len(own) else 0 for own in self.sets] for m in self.by], np.uint64)
 
     def find(self, texts: Texts, containment: float) -> list[tuple[int, int, float]]:
         """(text, notice, share of its shingles in one window) of every notice found."""
+        found: dict[tuple[int, int], float] = {}
+        for words, members in self.short.items():
+            text, hashes = shingles(texts, words)
+            for i, own in members:
+                found |= {(t, i): 1.0 for t in text[hashes == own].tolist()}
         text, hashes = shingles(texts)
-        if not len(hashes):
-            return []
         candidates = set()
-        for m, least in zip(self.by, self.least, strict=True):
+        for m, least in zip(self.by, self.least, strict=True) if len(hashes) else ():
             values = hashes * m
             for step, members in self.steps.items():
                 # Blocks of ``step`` shingles; a window is two of them, so that windows overlap by half.
@@ -86,7 +136,6 @@ class Notices:
                 windows = np.minimum(blocks, np.append(blocks[1:], blocks[-1]))
                 for i in members:
                     candidates.update((i, step, w) for w in np.flatnonzero(windows == least[i]).tolist())
-        found: dict[tuple[int, int], float] = {}
         for i, step, window in candidates:
             part = slice(window * step, (window + 2) * step)
             held = np.isin(hashes[part], self.sets[i])
@@ -94,7 +143,11 @@ class Notices:
                 share = len(np.unique(hashes[part][held & (text[part] == t)])) / len(self.sets[i])
                 if share >= containment:
                     found[t, i] = max(share, found.get((t, i), 0))
-        return sorted((t, i, share) for (t, i), share in found.items())
+        held = {(t, self.names[i]) for t, i in found}
+        return sorted(
+            (t, i, share) for (t, i), share in found.items()
+            if not any((t, name) in held for name in PARTS.get(self.names[i], ()))
+        )
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, *, containment: float = CONTAINMENT) -> DataFrame:

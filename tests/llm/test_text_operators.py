@@ -201,13 +201,35 @@ def test_license_notices(spark, empty):
     rng = random.Random(4)
     texts = {i: f"{prose(rng, 200)}\n{notice}\n{prose(rng, 90)}" for i, notice in enumerate(NOTICES.values())}
     long = NOTICES["BSD-3-Clause"].replace("conditions are met", "rules are kept")
-    texts |= {20: long, 21: "licensed UNDER the Apache license version 2.0", 22: "Released under the", 23: None, 24: "", 25: prose(rng, 500)}
+    texts |= {120: long, 121: "licensed UNDER the Apache license version 2.0", 122: "Released under the", 123: None, 124: "", 125: prose(rng, 500)}
     found = license_notices(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    expected = {(i, name) for i, name in enumerate(NOTICES)} | {(20, "BSD-3-Clause"), (21, "Apache-2.0")}
+    expected = {(i, name) for i, name in enumerate(NOTICES)} | {(120, "BSD-3-Clause"), (121, "Apache-2.0")}
     assert {(r["doc_id"], r["license"]) for r in found} == expected
     assert license_notices(empty).count() == 0
 
 
+def test_common_licenses_are_told_apart(spark):
+    """Licence texts as they stand in source files; the names in them are made up."""
+    two = """Copyright (c) 2020, Jo Doe. Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution. """
+    three = """3. Neither the name of Doe Works nor the names of its contributors may be used to endorse or promote products
+    derived from this software without specific prior written permission. """
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    gnu = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by
+    the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+    texts = {
+        "BSD-2-Clause": two + end, "BSD-3-Clause (names)": two + three + end, "All rights reserved": "(c) Doe. All Rights Reserved",
+        "GPL-2.0": gnu.format("General Public License", 2), "GPL-3.0 (program)": gnu.format("General Public License", 3),
+        "LGPL-2.1": gnu.format("Lesser General Public License", 2.1), "LGPL-3.0": gnu.format("Lesser General Public License", 3),
+        "AGPL-3.0": gnu.format("Affero General Public License", 3),
+    }
+    found = license_notices(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((name, name) for name in texts)
+
+
 def test_rows_without_an_id_and_clashing_columns(spark, scratch):
     """Rows without a doc_id keep their texts and are counted; columns named like inner ones survive."""
     text = "\n".join(f"word{i} and{i} more{i} lines{i}" for i in range(30))
