@@ -115,7 +115,7 @@ class Notices:
         self.steps: dict[int, list[int]] = {}
         for i, own in enumerate(self.sets):
             if len(own):
-                self.steps.setdefault(1 << max(0, len(own) - 1).bit_length(), []).append(i)
+                self.steps.setdefault(len(own), []).append(i)
         self.by = _multipliers()
         self.least = np.array([[(own * m).min() if len(own) else 0 for own in self.sets] for m in self.by], np.uint64)
 
@@ -127,10 +127,14 @@ class Notices:
             for i, own in members:
                 found |= {(t, i): 1.0 for t in text[hashes == own].tolist()}
         text, hashes = shingles(texts)
+        # A band can only be met where the notice's smallest shingle stands, so the others need no windows.
+        present = np.unique(hashes[np.isin(hashes, np.concatenate(self.sets))])
         candidates = set()
-        for m, least in zip(self.by, self.least, strict=True) if len(hashes) else ():
-            values = hashes * m
+        for m, least in zip(self.by, self.least, strict=True) if len(present) else ():
+            values, met = hashes * m, np.isin(least, present * m)
             for step, members in self.steps.items():
+                if not met[members].any():
+                    continue
                 # Blocks of ``step`` shingles; a window is two of them, so that windows overlap by half.
                 blocks = np.minimum.reduceat(values, np.arange(0, len(values), step))
                 windows = np.minimum(blocks, np.append(blocks[1:], blocks[-1]))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import collections
 import itertools
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from texts import WORD, prose
 from tokenizers import Tokenizer
 
-from dockyard.llm.licenses import NOTICES, license_notices
+from dockyard.llm.licenses import NOTICES, Notices, license_notices
 from dockyard.llm.line_dedup import remove_repeated_lines
 from dockyard.llm.packing import pack_documents, packing_plan
 from dockyard.llm.passages import remove_copied_passages
@@ -22,6 +24,7 @@ from dockyard.llm.sentencepiece_codec import decode_ids, encode_texts
 from dockyard.llm.simhash import keep_one_per_group, simhash_groups
 from dockyard.llm.token_counts import count_tokens, stored_counts
 from dockyard.llm.word_ids import tokenizer_path
+from dockyard.llm.words import text_slices
 
 
 def by_id(df):
@@ -196,8 +199,6 @@ def test_sentencepiece_codec(docs, rows, empty):
 
 
 def test_license_notices(spark, empty):
-    import random
-
     rng = random.Random(4)
     texts = {i: f"{prose(rng, 200)}\n{notice}\n{prose(rng, 90)}" for i, notice in enumerate(NOTICES.values())}
     long = NOTICES["BSD-3-Clause"].replace("conditions are met", "rules are kept")
@@ -230,6 +231,16 @@ def test_common_licenses_are_told_apart(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((name, name) for name in texts)
 
 
+def test_notices_cut_short_are_not_missed():
+    """Notices just longer than a power of two shingles, of which a little over 80 % stand in each text."""
+    rng = random.Random(9)
+    notices = {f"{i:04}": [f"notice{i}x{k}" for k in range(37)] for i in range(3000)}
+    texts = [" ".join([*(f"w{rng.random()}" for _ in range(50)), *words[:31], *(f"w{rng.random()}" for _ in range(50))]) for words in notices.values()]
+    known = Notices({name: " ".join(words) for name, words in notices.items()})
+    found = [at + t == i for at, _, part in text_slices(pa.array(texts)) for t, i, _ in known.find(part, 0.8)]
+    assert len(found) == len(texts) and all(found)
+
+
 def test_rows_without_an_id_and_clashing_columns(spark, scratch):
     """Rows without a doc_id keep their texts and are counted; columns named like inner ones survive."""
     text = "\n".join(f"word{i} and{i} more{i} lines{i}" for i in range(30))
