@@ -3,7 +3,8 @@
 The model file is read as the protobuf it is, and its parts are rebuilt one by one: the
 normaliser, the marker that stands for a blank, the pieces with their scores (unigram models)
 or the merges that follow from them (BPE models), and the fallback to single bytes.
-Batches are then encoded and decoded by the library's threads.
+Batches are then encoded by the library's threads: whole texts, or the words not met before where
+a model encodes each word alone.  Ids are turned back into text by their pieces' bytes.
 """
 
 from __future__ import annotations
@@ -128,11 +129,9 @@ class Codec:
 
     def _learn(self, units: list[str]) -> list[np.ndarray]:
         """Ids of the units, checked against the original library; a difference is an error."""
-        model = self.tokenizer.model
-        found = [[t.id for t in model.tokenize(unit.replace(" ", MARK))] for unit in units]
-        for i, unit in enumerate(units):
-            if MARK in unit:  # a marker of the text's own starts another word
-                found[i] = self.tokenizer.encode(unit[1:], add_special_tokens=False).ids
+        # The tokenizer puts the first blank back, but not before an empty text.
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([unit[1:] for unit in units], add_special_tokens=False)]
+        found = [[self.tokenizer.token_to_id(MARK)] if unit == " " else ids for unit, ids in zip(units, found, strict=True)]
         expected = self.original.encode([unit[1:] or unit for unit in units], num_threads=1)  # it puts the first blank back
         for i, unit in enumerate(units):
             if unit == " ":

@@ -20,7 +20,7 @@ from dockyard.llm.licenses import NOTICES, Notices, license_notices
 from dockyard.llm.line_dedup import remove_repeated_lines
 from dockyard.llm.packing import pack_documents, packing_plan
 from dockyard.llm.passages import remove_copied_passages
-from dockyard.llm.sentencepiece_codec import decode_ids, encode_texts
+from dockyard.llm.sentencepiece_codec import Codec, decode_ids, encode_texts
 from dockyard.llm.simhash import keep_one_per_group, simhash_groups
 from dockyard.llm.token_counts import count_tokens, stored_counts
 from dockyard.llm.word_ids import tokenizer_path
@@ -198,6 +198,28 @@ def test_sentencepiece_codec(docs, rows, empty):
     assert encode_texts(empty, model).count() == 0
 
 
+def test_new_words_are_encoded_in_one_batch():
+    """All words of a slice go to the library's threads together, and only once."""
+    codec = Codec(tokenizer_path("piece_bpe_32k.model"))
+    tokenizer, sizes = codec.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, units, **options):
+            sizes.append(len(units))
+            return tokenizer.encode_batch_fast(units, **options)
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+    codec.tokenizer = Recorder()
+    texts = ["one two  three", " ", "", "two ▁one  ", "naïve 😀 three"]
+    for _ in range(2):
+        for _, _, part in text_slices(pa.array(texts)):
+            ids, cuts = codec.encode(part)
+            assert [ids[a:b].tolist() for a, b in itertools.pairwise(cuts)] == codec.original.encode(texts)
+    assert len(sizes) == 1 and sizes[0] > 5
+
+
 def test_license_notices(spark, empty):
     rng = random.Random(4)
     texts = {i: f"{prose(rng, 200)}\n{notice}\n{prose(rng, 90)}" for i, notice in enumerate(NOTICES.values())}
