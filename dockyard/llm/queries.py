@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dockyard.jobs.common import read_feed
 from dockyard.llm.embedding_dedup import embedding_groups
+from dockyard.llm.language_id import identify_languages, train_language_model
+from dockyard.llm.lexical_search import search_documents
 from dockyard.llm.licenses import license_notices
 from dockyard.llm.line_dedup import remove_repeated_lines
 from dockyard.llm.packing import pack_documents
@@ -16,6 +18,7 @@ from dockyard.llm.quality_rules import quality_report, train_quality_rules
 from dockyard.llm.sentencepiece_codec import encode_texts
 from dockyard.llm.simhash import simhash_groups
 from dockyard.llm.token_counts import count_tokens
+from dockyard.llm.whitening import fit_whitening, whiten
 from dockyard.llm.word_ids import tokenizer_path
 from dockyard.session import new_run_dir
 
@@ -77,3 +80,20 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """SentencePiece ids of every document, with a check that they decode to its text."""
     return encode_texts(read_feed(spark, source_dir, "documents"), tokenizer_path(PIECES))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the components of all distinct ones."""
+    rows = read_feed(spark, source_dir, "embeddings")
+    return whiten(rows, fit_whitening(rows))
+
+
+def documents_for_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents closest in words to each benchmark item."""
+    return search_documents(read_feed(spark, source_dir, "documents"), read_feed(spark, source_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learnt from those that name theirs."""
+    docs = read_feed(spark, source_dir, "documents")
+    return identify_languages(docs, train_language_model(docs))
