@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.llm.words import Texts, text_slices
@@ -28,6 +28,7 @@ UNKNOWN = "und"
 
 GRAMS = (1 << 24) + (1 << 16) + (1 << 8)
 CELLS_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 8 << 20
 LETTER = np.array([chr(i).isalpha() and i < 0x80 for i in range(256)])
 # Letters in lower case; digits all alike, and so are all ASCII blanks and controls.
 FOLDED = np.array(
@@ -42,14 +43,15 @@ def held_out(doc_id: Column) -> Column:
 
 def grams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(text, gram) of all 1-, 2- and 3-byte sequences inside one text, each as a number below GRAMS."""
-    folded = FOLDED[texts.buf]
-    row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(texts.offsets))
-    yield row, folded
-    pairs = folded[:-1] << 8 | folded[1:]
-    same = row[:-1] == row[1:]
-    yield row[:-1][same], pairs[same] + (1 << 8)
-    same = row[:-2] == row[2:]
-    yield row[:-2][same], (pairs[:-1] << 8 | folded[2:])[same] + (1 << 8) + (1 << 16)
+    of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(texts.offsets))
+    for at in range(0, len(of), BYTES_AT_ONCE):  # a very long text comes in parts
+        folded, row = FOLDED[texts.buf[at : at + BYTES_AT_ONCE + 2]], of[at : at + BYTES_AT_ONCE + 2]
+        yield row, folded
+        pairs = folded[:-1] << 8 | folded[1:]
+        same = row[:-1] == row[1:]
+        yield row[:-1][same], pairs[same] + (1 << 8)
+        same = row[:-2] == row[2:]
+        yield row[:-2][same], (pairs[:-1] << 8 | folded[2:])[same] + (1 << 8) + (1 << 16)
 
 
 def has_letter(texts: Texts) -> np.ndarray:
@@ -104,12 +106,11 @@ class LanguageModel:
         return sure / sure.sum(1, keepdims=True)
 
 
-def _sample(labelled: DataFrame, most: int, seed: str) -> DataFrame:
-    """Up to about ``most`` rows of (doc_id, text, lang), as many of each language as there are, chosen by hash."""
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    sizes = sizes.withColumn("share", most / F.count("*").over(Window.partitionBy()) / F.col("n"))
-    picked = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) < F.col("share") * (1 << 40)
-    return labelled.join(sizes, "lang").where(picked).select("text", "lang")
+def _sample(labelled: DataFrame, sizes: DataFrame, languages: int, most: int, seed: str) -> DataFrame:
+    """Up to about ``most`` rows of (text, lang), as many of each language as there are, chosen by hash."""
+    share = most / languages / F.col("n")
+    picked = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) < share * (1 << 40)
+    return labelled.join(F.broadcast(sizes), "lang").where(picked).select("text", "lang")
 
 
 def _landmarks(texts: DataFrame) -> Landmarks:
@@ -131,15 +132,18 @@ def train_language_model(docs: DataFrame, *, landmarks: int = LANDMARKS, sample:
     """Learn the values of lang from documents that have one; None if there is none to learn from.
 
     Held-out documents (see ``held_out``) take no part.  The model is fitted on about ``sample``
-    texts and ``landmarks`` landmarks, each language having an equal share, of at most SAMPLE_BYTES bytes each.
+    texts and ``landmarks`` landmarks of at most SAMPLE_BYTES bytes, each language having an equal share.
+    Of more languages than landmarks, the most frequent are learnt.
     """
     usable = F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_BYTES) & ~held_out(F.col("doc_id"))
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).where(usable)
-    marks = _landmarks(_sample(labelled, landmarks, "landmark"))
+    found = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(landmarks).collect()
+    if not found:
+        return None
+    sizes = docs.sparkSession.createDataFrame(found, "lang string, n long")
+    marks = _landmarks(_sample(labelled, sizes, len(found), landmarks, "landmark"))
     if not marks.held.size:  # few texts: each may be a landmark
         marks = _landmarks(labelled.select("text").limit(landmarks))
-        if not marks.held.size:
-            return None
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = marks.places()
@@ -150,7 +154,7 @@ def train_language_model(docs: DataFrame, *, landmarks: int = LANDMARKS, sample:
                 lists = pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(at, end - at), lists], ["lang", "likeness"])
 
-    table = _sample(labelled, sample, "sample").mapInArrow(describe, "lang string, likeness array<double>").toArrow()
+    table = _sample(labelled, sizes, len(found), sample, "sample").mapInArrow(describe, "lang string, likeness array<double>").toArrow()
     languages, target = np.unique(table.column("lang").to_numpy().astype(str), return_inverse=True)
     if not len(languages):
         return None

@@ -9,12 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dockyard.llm import lexical_search
+from dockyard.llm import language_id, lexical_search
 from dockyard.llm.language_id import identify_languages, train_language_model
 from dockyard.llm.lexical_search import search_documents
 from dockyard.llm.whitening import fit_whitening, principal_components, whiten
+from dockyard.llm.words import text_slices
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -134,6 +136,16 @@ def made_up(rng: random.Random, language: str, n: int) -> str:
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(n))
 
 
+def test_sequences_of_long_texts_are_the_same_in_parts(monkeypatch):
+    column = pa.array(["Ab 12", "", "x", "abcdefgh" * 9])
+    found = []
+    for size in (7, 1 << 20):
+        monkeypatch.setattr(language_id, "BYTES_AT_ONCE", size)
+        texts = next(text_slices(column))[2]
+        found.append({pair for part in language_id.grams(texts) for pair in zip(*(v.tolist() for v in part), strict=True)})
+    assert found[0] == found[1] and len({g for t, g in found[0] if t == 3}) == 24
+
+
 def test_languages(spark, docs, empty):
     rng = random.Random(6)
     given = []
