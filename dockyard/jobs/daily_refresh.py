@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 
 from dockyard.jobs.arrivals import commit_staged, stage_new_trip_files
 from dockyard.operators.latest import latest_versions
-from dockyard.session import new_run_dir
+from dockyard.session import stored
 from dockyard.sources.load import spread_by
 
 CURRENT = "trip_id bigint, recorded_at timestamp_ntz, end_time timestamp_ntz, fare decimal(9,2), trip_date date"
 DAILY = "n_trips bigint, n_open bigint, fare_total decimal(19,2), refreshed_in int, trip_date date"
 
 
-def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """The rows written to a folder of their own and read again, so that later steps don't repeat their work."""
-    folder = new_run_dir(spark, label)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def _replace_days(df: DataFrame, folder: str) -> None:
     writer = spread_by(df, ["trip_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("trip_date").parquet(folder)
@@ -66,7 +59,7 @@ def refresh_daily_trips(spark: SparkSession, landing: str, table: str, current:
     first = not spark.catalog.tableExists(table)
     held = spark.createDataFrame([], CURRENT) if first else spark.read.schema(CURRENT).parquet(current)
 
-    changed = _stored(spark, changed_trips(arrived, held), "changed-trips")
+    changed = stored(changed_trips(arrived, held), "changed-trips")
     touched = changed.select(F.explode(F.array_union("days", F.array("last.trip_date"))).alias("trip_date")).distinct()
     days = [r.trip_date for r in touched.collect()]  # calendar days, however many trips
     if days:
@@ -74,7 +67,7 @@ def refresh_daily_trips(spark: SparkSession, landing: str, table: str, current:
         # A row without a trip stands for the day itself, so that a day that lost all its trips is replaced too.
         markers = spark.createDataFrame([(d,) for d in days], "trip_date date")
         fresh = others.unionByName(changed.select("trip_id", "last.*")).unionByName(markers, allowMissingColumns=True)
-        fresh = _stored(spark, fresh, "refreshed-days")
+        fresh = stored(fresh, "refreshed-days")
         _replace_days(
             fresh.groupBy("trip_date").agg(
                 F.count("trip_id").alias("n_trips"),

@@ -12,7 +12,7 @@ import datetime as _dt
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SAFE_NAME = re.compile(r"[^A-Za-z0-9_]+")
 
@@ -43,6 +43,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/dockyard/{safe_name(label)}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows written to a folder of their own and read again, so that later steps don't repeat their work."""
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier such as a database name."""
     return f"{safe_name(prefix)}_{uuid.uuid4().hex[:12]}"

@@ -26,6 +26,7 @@ from dockyard.sources.formats import NULL_MARKER, write_options
 from dockyard.sources.load import normalize_mode, spread_by
 
 REPORT_SCHEMA = "table_name string, n_rows bigint"
+_MISSING = r"PATH_NOT_FOUND|does not exist|doesn't exist|TABLE_OR_VIEW_NOT_FOUND"
 
 
 def select_columns(df: DataFrame, columns: Mapping[str, str] | Sequence[str] | None) -> DataFrame:
@@ -125,7 +126,25 @@ def database_query(spark: SparkSession, sink: Sink, query: str, *, first: str |
     del options["dbtable"]
     if first:
         options["sessionInitStatement"] = first
-    return spark.read.format("jdbc").options(**options).load()
+    return spark.read.format("jdbc").options(**options).option("preferTimestampNTZ", "true").load()
+
+
+def run_statement(spark: SparkSession, sink: Sink, statement: str) -> None:
+    """Run one statement in the database of ``sink``, whose table must exist before it."""
+    try:
+        database_query(spark, sink, f'SELECT COUNT(*) AS "n" FROM {sink.table} WHERE 1 = 0', first=statement).collect()
+    except Exception as exc:
+        raise ExportError(f"a statement in {sink.describe()} failed: {sink.scrub(str(exc))[:1500]}") from None
+
+
+def destination_exists(spark: SparkSession, sink: Sink) -> bool:
+    """Whether a JDBC sink's table exists; no row is fetched."""
+    try:
+        return bool(database_query(spark, sink, f"SELECT * FROM {sink.table} WHERE 1 = 0").columns)
+    except Exception as exc:
+        if re.search(_MISSING, str(exc)):
+            return False
+        raise ExportError(f"{sink.describe()} can't be read: {sink.scrub(str(exc))[:1500]}") from None
 
 
 def read_back(
@@ -216,6 +235,6 @@ def destination_rows(spark: SparkSession, sink: Sink) -> int | None:
     try:
         return read_back(spark, sink).count()
     except Exception as exc:
-        if re.search(r"PATH_NOT_FOUND|does not exist|doesn't exist|TABLE_OR_VIEW_NOT_FOUND", str(exc)):
+        if re.search(_MISSING, str(exc)):
             return None
         raise
