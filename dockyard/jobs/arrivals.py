@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockyard import schemas
+from dockyard.sources.formats import NULL_MARKER
 from dockyard.sources.incremental import StagedLoad, commit_staged, loaded_rows, stage_new_files
 from dockyard.streaming.landing import append_stream, landing_stream, read_stream_table, register_stream_table
 
 
-def stage_new_trip_files(spark: SparkSession, landing: str, table: str) -> StagedLoad:
+def stage_new_trip_files(spark: SparkSession, landing: str, table: str, *, null_marker: str = NULL_MARKER) -> StagedLoad:
     """First phase: write the rows of not-yet-loaded trip files to staging."""
-    return stage_new_files(spark, landing, table, format="csv", schema=schemas.TRIPS)
+    return stage_new_files(spark, landing, table, format="csv", schema=schemas.TRIPS, null_marker=null_marker)
 
 
-def load_new_trip_files(spark: SparkSession, landing: str, table: str) -> int:
+def load_new_trip_files(spark: SparkSession, landing: str, table: str, *, null_marker: str = NULL_MARKER) -> int:
     """Stage and commit newly landed trip CSV files; returns the files added."""
-    return commit_staged(spark, stage_new_trip_files(spark, landing, table))
+    return commit_staged(spark, stage_new_trip_files(spark, landing, table, null_marker=null_marker))
 
 
 def loaded_trips(spark: SparkSession, table: str) -> DataFrame:
@@ -41,6 +42,7 @@ def stream_landing_trips(
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
     timeout_sec: float | None = None,
+    null_marker: str = NULL_MARKER,
 ) -> int:
     """Append every trip file landed so far to the table at ``table_path``.
 
@@ -50,7 +52,7 @@ def stream_landing_trips(
     Returns the number of batches run; raises TimeoutError if ``timeout_sec`` passes first.
     """
     stream = landing_stream(
-        spark, landing, format="csv", schema=schemas.TRIPS, max_files_per_trigger=max_files_per_trigger,
+        spark, landing, format="csv", schema=schemas.TRIPS, max_files_per_trigger=max_files_per_trigger, null_marker=null_marker,
     )
     query = append_stream(stream, table_path, checkpoint)
     try:

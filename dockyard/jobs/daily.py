@@ -14,6 +14,7 @@ from dockyard.plans.sql import run_sql
 from dockyard.session import quote_ident
 from dockyard.sinks.export import export_table
 from dockyard.sinks.sink import Sink
+from dockyard.sources.formats import NULL_MARKER
 
 # Per (start day, start station): records, distinct trips, bikes and riders.
 # COUNT(DISTINCT) is planned as an aggregation on (keys, value) followed by a
@@ -41,7 +42,9 @@ def daily_station_trips_statement(trips_table: str, target_table: str) -> str:
     )
 
 
-def daily_station_trips(spark: SparkSession, landing: str, database: str, export_folder: str) -> DataFrame:
+def daily_station_trips(
+    spark: SparkSession, landing: str, database: str, export_folder: str, *, null_marker: str = NULL_MARKER
+) -> DataFrame:
     """Load the landed trip CSV files, summarise with SQL, export as Parquet, read back.
 
     ``database`` receives the ``trips`` and ``daily_station_trips`` tables;
@@ -49,7 +52,7 @@ def daily_station_trips(spark: SparkSession, landing: str, database: str, export
     """
     trips = f"{database}.trips"
     summary = f"{database}.daily_station_trips"
-    load_trips_csv(spark, landing, trips)
+    load_trips_csv(spark, landing, trips, null_marker=null_marker)
     run_sql(spark, [daily_station_trips_statement(trips, summary)])
     export_table(spark.table(summary), Sink.files("parquet", export_folder))
     return spark.read.parquet(export_folder)

@@ -1,19 +1,23 @@
 """Daily trip figures kept up to date as trip files land.
 
 Each run loads the files that are new, finds the days on which they change a trip, and
-rewrites only those days: first in the export, then in the folder of current trips (each
-trip once, in its latest version, by start day).  The files count as loaded last, so a
-run that was broken off anywhere can simply be started again with the same number.
+works out only those days again: first their figures, then the current trips (each trip once, in its
+latest version, by start day).  Then the files count as loaded.  The export comes last: days
+whose exported figures differ are replaced.  A run that was broken off anywhere has exported nothing
+new, or part of the days at the very end, and can simply be started again with the same number.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.jobs.arrivals import commit_staged, stage_new_trip_files
 from dockyard.operators.latest import latest_versions
 from dockyard.session import stored
+from dockyard.sources.formats import NULL_MARKER
+from dockyard.sources.incremental import StagedLoad
 from dockyard.sources.load import spread_by
 
 CURRENT = "trip_id bigint, recorded_at timestamp_ntz, end_time timestamp_ntz, fare decimal(9,2), trip_date date"
@@ -43,21 +47,54 @@ def changed_trips(arrived: DataFrame, current: DataFrame) -> DataFrame:
     return trips.where(newer).select("trip_id", "last", "days")
 
 
-def refresh_daily_trips(spark: SparkSession, landing: str, table: str, current: str, export: str, *, run: int) -> int:
+def refresh_daily_trips(
+    spark: SparkSession, landing: str, table: str, current: str, export: str, *, run: int, null_marker: str = NULL_MARKER
+) -> int:
     """Load new trip files into ``table`` and bring the daily figures in ``export`` up to date.
 
     ``current`` and ``export`` are folders that only this job writes.  ``run`` numbers the
-    run and is kept on the days it changes.  Returns the number of days rewritten; without new
-    files nothing is touched.
+    run and is kept on the days it changes.  Returns the number of exported days rewritten; without new
+    files, and with nothing left over from a broken-off run, nothing is touched.
     """
-    staged = stage_new_trip_files(spark, landing, table)
-    if staged.empty:
+    trips, figures = f"{current.rstrip('/')}/trips", f"{current.rstrip('/')}/figures"
+    staged = stage_new_trip_files(spark, landing, table, null_marker=null_marker)
+    if not staged.empty:
+        _refresh(spark, staged, trips, figures, first=not spark.catalog.tableExists(table), run=run)
+        commit_staged(spark, staged)
+    elif not spark.catalog.tableExists(table):
         return 0
-    rows = spark.read.parquet(staged.folder).select("trip_id", "recorded_at", "end_time", "fare", "start_time")
+    return _export_days(spark, figures, export)
+
+
+def _export_days(spark: SparkSession, figures: str, export: str) -> int:
+    """Replace the exported days that differ from ``figures``; there is one row per day."""
+    ours, theirs = _figures(spark, figures), _figures(spark, export)
+    days = [r["trip_date"] for r in ours.exceptAll(theirs).select("trip_date").distinct().collect()]
+    if days:
+        _replace_days(ours.where(F.col("trip_date").isin(days)), export)
+    return len(days)
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    try:
+        return bool(spark.read.text(folder).columns)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+
+
+def _figures(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(DAILY).parquet(folder) if _exists(spark, folder) else spark.createDataFrame([], DAILY)
+
+
+def _refresh(spark: SparkSession, staged: StagedLoad, current: str, figures: str, *, first: bool, run: int) -> None:
+    """Work out the days that the staged files change."""
+    rows = staged.rows(spark).select("trip_id", "recorded_at", "end_time", "fare", "start_time")
     arrived = latest_versions(rows, "trip_id", "recorded_at").withColumn("trip_date", F.to_date("start_time")).drop("start_time")
     # Before the first finished run every landed file is new, so nothing stored is needed.
-    first = not spark.catalog.tableExists(table)
-    held = spark.createDataFrame([], CURRENT) if first else spark.read.schema(CURRENT).parquet(current)
+    known = not first and _exists(spark, current)
+    held = spark.read.schema(CURRENT).parquet(current) if known else spark.createDataFrame([], CURRENT)
 
     changed = stored(changed_trips(arrived, held), "changed-trips")
     touched = changed.select(F.explode(F.array_union("days", F.array("last.trip_date"))).alias("trip_date")).distinct()
@@ -75,14 +112,12 @@ def refresh_daily_trips(spark: SparkSession, landing: str, table: str, current:
                 F.coalesce(F.sum("fare"), F.lit(0)).cast("decimal(19,2)").alias("fare_total"),
                 F.lit(run).alias("refreshed_in"),
             ),
-            export,
+            figures,
         )
         _replace_days(fresh, current)
-    commit_staged(spark, staged)
-    return len(days)
 
 
 def exported_daily_trips(spark: SparkSession, export: str) -> DataFrame:
     """The exported figures, one row per day with trips."""
-    daily = spark.read.schema(DAILY).parquet(export).where("n_trips > 0")
+    daily = _figures(spark, export).where("n_trips > 0")
     return daily.select("trip_date", "n_trips", "n_open", "fare_total", "refreshed_in")

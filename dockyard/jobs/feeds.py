@@ -9,6 +9,8 @@ nulls, and leaves an existing table unchanged unless a mode is given.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,16 @@ FEEDS = (
 )
 
 
-def load_trips_csv(spark: SparkSession, landing: str, table: str, *, mode: str | None = None) -> DataFrame:
+def feeds_with(null_marker: str) -> tuple[FileSet, ...]:
+    """The feeds as an exporter lands them that writes ``null_marker`` for null."""
+    return tuple(replace(f, null_marker=null_marker) for f in FEEDS)
+
+
+def load_trips_csv(
+    spark: SparkSession, landing: str, table: str, *, mode: str | None = None, null_marker: str = NULL_MARKER
+) -> DataFrame:
     """Trip CSV files (LF or CRLF line ends) into a typed table, every value kept."""
-    return load_table(spark, landing, table, format="csv", schema=schemas.TRIPS, mode=mode)
+    return load_table(spark, landing, table, format="csv", schema=schemas.TRIPS, mode=mode, null_marker=null_marker)
 
 
 def load_trips_with_quarantine(
@@ -52,7 +61,9 @@ def load_status_parquet(spark: SparkSession, landing: str, table: str, *, mode:
     return load_table(spark, landing, table, format="parquet", mode=mode)
 
 
-def load_trips_partitioned(spark: SparkSession, landing: str, table: str, *, mode: str | None = None) -> DataFrame:
+def load_trips_partitioned(
+    spark: SparkSession, landing: str, table: str, *, mode: str | None = None, null_marker: str = NULL_MARKER
+) -> DataFrame:
     """Trips into a table partitioned by ``start_date``, the date of ``start_time``.
 
     The partition value is computed from the rows, never taken from file or
@@ -60,7 +71,7 @@ def load_trips_partitioned(spark: SparkSession, landing: str, table: str, *, mod
     """
     return load_table(
         spark, landing, table, format="csv", schema=schemas.TRIPS,
-        derived={"start_date": F.to_date("start_time")}, partition_by=["start_date"], mode=mode,
+        derived={"start_date": F.to_date("start_time")}, partition_by=["start_date"], mode=mode, null_marker=null_marker,
     )
 
 

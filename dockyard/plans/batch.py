@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dockyard.errors import RunError
 from dockyard.plans.sql import run_script, run_sql
 from dockyard.session import quote_ident
-from dockyard.sinks.export import export_tables
+from dockyard.sinks.export import SET_ASIDE, export_tables
 from dockyard.sinks.sink import Sink
 from dockyard.sources.files import landed_paths
+from dockyard.sources.formats import NULL_MARKER
 from dockyard.sources.load import load_table
 
 
@@ -36,6 +37,7 @@ class FileSet:
     format: str
     schema: str | None = None
     glob: str = "*.*"
+    null_marker: str = NULL_MARKER
 
 
 def scan_landing(spark: SparkSession, landing: str, file_sets: Sequence[FileSet]) -> dict[str, list[str]]:
@@ -83,10 +85,10 @@ def set_aside(spark: SparkSession, database: str, pattern: str) -> list[str]:
     results, moved = _entries(spark, database, pattern), []
     for name, kind in _entries(spark, database).items():
         entry = f"{quote_ident(database)}.{quote_ident(name)}"
-        if name.startswith("superseded_"):
+        if name.startswith(SET_ASIDE):
             continue
         if name in results or any(r.key == BUILT for r in spark.sql(f"SHOW TBLPROPERTIES {entry}").collect()):
-            spark.sql(f"ALTER {kind} {entry} RENAME TO {quote_ident(database)}.{quote_ident(f'superseded_{stamp}_{name}')}")
+            spark.sql(f"ALTER {kind} {entry} RENAME TO {quote_ident(database)}.{quote_ident(f'{SET_ASIDE}{stamp}_{name}')}")
             moved.append(name)
     return moved
 
@@ -109,7 +111,7 @@ def load_file_sets(
         try:
             load_table(
                 spark, landing, f"{database}.{fs.table}",
-                format=fs.format, schema=fs.schema, files=files[fs.table], mode=mode,
+                format=fs.format, schema=fs.schema, files=files[fs.table], mode=mode, null_marker=fs.null_marker,
             )
         except Exception as exc:
             raise RunError(f"load of {fs.table}", exc) from exc

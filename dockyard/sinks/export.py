@@ -25,6 +25,7 @@ from dockyard.sinks.typeguard import refused_columns
 from dockyard.sources.formats import NULL_MARKER, write_options
 from dockyard.sources.load import normalize_mode, spread_by
 
+SET_ASIDE = "superseded_"
 REPORT_SCHEMA = "table_name string, n_rows bigint"
 _MISSING = r"PATH_NOT_FOUND|does not exist|doesn't exist|TABLE_OR_VIEW_NOT_FOUND"
 
@@ -179,9 +180,10 @@ def list_persistent_tables(spark: SparkSession, database: str, pattern: str = "*
     """Names of the database's persistent tables matching ``pattern``, sorted.
 
     ``pattern`` uses catalog syntax: ``*`` matches any text, ``|`` separates
-    alternatives, matching ignores case.  Views never match.
+    alternatives, matching ignores case.  Views never match, nor do tables that a
+    rerun has set aside.
     """
-    found = spark.catalog.listTables(database, pattern)
+    found = [t for t in spark.catalog.listTables(database, pattern) if not t.name.startswith(SET_ASIDE)]
     return sorted(t.name for t in found if not t.isTemporary and (t.tableType or "").upper() not in ("TEMPORARY", "VIEW"))
 
 

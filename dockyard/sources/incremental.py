@@ -8,6 +8,11 @@ are the ledger of loaded files: a file's rows are in the table completely or
 not at all, a restarted run stages again whatever was never committed, and a
 repeated run finds nothing new.
 
+Columns may change from file to file.  They are matched by name: a new one is added to the table,
+one that a file lacks is null in its rows, and a type that can hold both the old and the new values
+exactly takes over.  Rows loaded earlier are not written again, as Parquet's readers fill in and widen.  A type
+that doesn't fit fails the load and leaves the table as it was.
+
 The table is partitioned by ``file_key``, the SHA-256 of the landed file's
 name, and keeps the name in ``source_file``.
 """
@@ -17,24 +22,75 @@ from __future__ import annotations
 import hashlib
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType, StringType, StructField, StructType,
+)
 
+from dockyard.errors import LoadError
 from dockyard.session import database_location, quote_ident, split_table_name, sql_string
 from dockyard.sources.files import landed_names
-from dockyard.sources.formats import NULL_MARKER
-from dockyard.sources.load import read_landed
+from dockyard.sources.formats import NULL_MARKER, TEXT_FORMATS
+from dockyard.sources.load import create_entry, finish_replacement, read_landed, replace_entry
 
 KEY_COLUMN = "file_key"
 SOURCE_COLUMN = "source_file"
+# Each type holds all values of those before it.
+WIDENING = ((ByteType, ShortType, IntegerType, LongType), (FloatType, DoubleType))
 
 
 def file_key(name: str) -> str:
     return hashlib.sha256(name.encode("utf-8")).hexdigest()
 
 
+def wider(a: DataType, b: DataType) -> DataType | None:
+    """The one of two types, or a decimal type, that holds the values of both exactly; None if there is none."""
+    if a == b:
+        return a
+    if isinstance(a, DecimalType) and isinstance(b, DecimalType):
+        scale = max(a.scale, b.scale)
+        digits = max(a.precision - a.scale, b.precision - b.scale) + scale
+        return DecimalType(digits, scale) if digits <= 38 else None
+    for row in WIDENING:
+        if type(a) in row and type(b) in row:
+            return max(a, b, key=lambda t: row.index(type(t)))
+    return None
+
+
+def merged_schema(a: StructType, b: StructType) -> StructType:
+    """Columns of both, those of ``a`` first, each in a type that holds the values of both."""
+    fields = {f.name.lower(): f for f in a.fields}
+    for f in b.fields:
+        before = fields.get(f.name.lower())
+        kind = wider(before.dataType, f.dataType) if before else f.dataType
+        if kind is None:
+            raise LoadError(f"column {f.name} is {before.dataType.simpleString()}, which can't hold {f.dataType.simpleString()}")
+        fields[f.name.lower()] = StructField(before.name if before else f.name, kind)
+    return StructType(list(fields.values()))
+
+
+def _landed_rows(
+    spark: SparkSession, paths: list[str], format: str, schema: StructType | str | None, null_marker: str
+) -> list[DataFrame]:
+    """The files' rows: one DataFrame if one schema suits them all, otherwise one for each schema found."""
+    read = lambda some: read_landed(spark, some, format=format, schema=schema, null_marker=null_marker)
+    if format in TEXT_FORMATS or schema is not None:
+        return [read(paths)]
+    try:
+        return [read(paths)]
+    except Exception as exc:
+        if "MERGE" not in str(exc).upper() or len(paths) == 1:
+            raise
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        groups.setdefault(read([path]).schema.json(), []).append(path)
+    return [read(some) for some in groups.values()]
+
+
 @dataclass(frozen=True)
 class StagedLoad:
     table: str
@@ -46,6 +102,10 @@ class StagedLoad:
     def empty(self) -> bool:
         return not self.file_names
 
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The staged rows; none if no file holds any."""
+        return spark.read.schema(self.schema).parquet(self.folder)
+
 
 def loaded_keys(spark: SparkSession, table: str) -> set[str]:
     """File keys already committed to the table (catalog metadata only)."""
@@ -66,41 +126,73 @@ def stage_new_files(
     null_marker: str = NULL_MARKER,
 ) -> StagedLoad:
     """Write the rows of not-yet-loaded landed files to a fresh staging folder."""
+    finish_replacement(spark, table)
     done = loaded_keys(spark, table)
     new = [(path, name) for path, name in landed_names(spark, landing, glob) if file_key(name) not in done]
     db, name = split_table_name(spark, table)
     folder = f"{database_location(spark, db)}/_increments/{name}/load-{uuid.uuid4().hex}"
     if not new:
         return StagedLoad(table, folder, (), StructType([]))
-    rows = read_landed(spark, [p for p, _ in new], format=format, schema=schema, null_marker=null_marker)
-    rows = rows.withColumn(SOURCE_COLUMN, F.col("_metadata.file_name")).withColumn(
-        KEY_COLUMN, F.sha2(F.col(SOURCE_COLUMN), 256)
-    )
+    parts = _landed_rows(spark, [p for p, _ in new], format, schema, null_marker)
+    held = StructType([f for f in spark.table(table).schema.fields if f.name not in (KEY_COLUMN, SOURCE_COLUMN)]) if done else StructType([])
+    want = reduce(merged_schema, (p.schema for p in parts), held)
+    if clash := {KEY_COLUMN, SOURCE_COLUMN} & {f.name.lower() for f in want.fields}:
+        raise LoadError(f"landed files have columns {sorted(clash)}, which the table keeps for itself")
+
+    def typed(rows: DataFrame) -> DataFrame:
+        own = {c.lower(): c for c in rows.columns}
+        columns = [F.col(quote_ident(own[f.name.lower()])).cast(f.dataType).alias(f.name) for f in want.fields if f.name.lower() in own]
+        return rows.select(*columns, F.col("_metadata.file_name").alias(SOURCE_COLUMN))
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(typed, parts))
+    rows = rows.withColumn(KEY_COLUMN, F.sha2(F.col(SOURCE_COLUMN), 256))
     rows.write.mode("errorifexists").partitionBy(KEY_COLUMN).parquet(folder)
     return StagedLoad(table, folder, tuple(n for _, n in new), rows.schema)
 
 
+def _add_partitions(spark: SparkSession, table: str, folders: dict[str, str]) -> None:
+    parts = " ".join(f"PARTITION ({KEY_COLUMN} = '{key}') LOCATION '{sql_string(folder)}'" for key, folder in folders.items())
+    if parts:
+        spark.sql(f"ALTER TABLE {quote_ident(table)} ADD IF NOT EXISTS {parts}")
+
+
 def commit_staged(spark: SparkSession, staged: StagedLoad) -> int:
-    """Register the staged files' rows as partitions of the table; returns files added."""
+    """Register the staged files' rows as partitions of the table; returns files added.
+
+    New columns are added to the table first.  If a type has to be widened, a new catalog entry over
+    the same files takes the table's place.
+    """
     if staged.empty:
         return 0
-    t = quote_ident(staged.table)
+    db, name = split_table_name(spark, staged.table)
+    root = f"{database_location(spark, db)}/_increments/{name}"
+    new = {file_key(n): f"{staged.folder}/{KEY_COLUMN}={file_key(n)}" for n in staged.file_names}
+    data = lambda schema: StructType([f for f in schema.fields if f.name != KEY_COLUMN])
+    create = lambda entry, schema: create_entry(spark, entry, root, StructType([*schema.fields, StructField(KEY_COLUMN, StringType())]), [KEY_COLUMN])
     if not spark.catalog.tableExists(staged.table):
-        data_cols = [f for f in staged.schema.fields if f.name != KEY_COLUMN]
-        cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in data_cols)
-        db, name = split_table_name(spark, staged.table)
-        root = f"{database_location(spark, db)}/_increments/{name}"
-        spark.sql(
-            f"CREATE TABLE {t} ({cols}, {KEY_COLUMN} string) USING parquet "
-            f"PARTITIONED BY ({KEY_COLUMN}) LOCATION '{sql_string(root)}'"
-        )
-    parts = " ".join(
-        f"PARTITION ({KEY_COLUMN} = '{file_key(n)}') "
-        f"LOCATION '{sql_string(staged.folder)}/{KEY_COLUMN}={file_key(n)}'"
-        for n in staged.file_names
-    )
-    spark.sql(f"ALTER TABLE {t} ADD IF NOT EXISTS {parts}")
-    return len(staged.file_names)
+        create(staged.table, data(staged.schema))
+        _add_partitions(spark, staged.table, new)
+        return len(new)
+
+    held = data(spark.table(staged.table).schema)
+    want = merged_schema(held, data(staged.schema))
+    if [f.dataType for f in want.fields[: len(held)]] != [f.dataType for f in held.fields]:
+        # Where each file's rows are; a file without any has no folder.
+        found = {unquote(f).rsplit("/", 1)[0] for f in spark.table(staged.table).inputFiles()}
+        folders = {f.rsplit("=", 1)[1]: f for f in found}
+        folders = {key: folders.get(key, f"{root}/{KEY_COLUMN}={key}") for key in loaded_keys(spark, staged.table)}
+
+        def widened(entry: str) -> None:
+            create(entry, want)
+            _add_partitions(spark, entry, folders | new)
+
+        replace_entry(spark, staged.table, widened)
+        return len(new)
+    if added := want.fields[len(held) :]:
+        columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {quote_ident(staged.table)} ADD COLUMNS ({columns})")
+    _add_partitions(spark, staged.table, new)
+    return len(new)
 
 
 def load_new_files(spark: SparkSession, landing: str, table: str, **kw) -> int:

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from dockyard.errors import LoadError, reason
@@ -55,18 +56,19 @@ def read_landed(
         raise ValueError(f"format must be one of {FILE_FORMATS}, not {format!r}")
     if fmt in TEXT_FORMATS and schema is None:
         raise ValueError(f"{fmt} loads need a schema; types are never guessed")
-    if fmt in TEXT_FORMATS and not options:
-        return _read_strictly(spark, paths, fmt, schema, read_options(fmt, null_marker=null_marker, multiline=multiline))
-    reader = spark.read.format(fmt).options(**read_options(fmt, null_marker=null_marker, multiline=multiline))
-    if options:
-        reader = reader.options(**dict(options))
+    files = [escape_glob(p) for p in paths]
+    options = read_options(fmt, null_marker=null_marker, multiline=multiline) | dict(options or {})
+    if fmt in TEXT_FORMATS:
+        return read_strictly(spark.read, files, fmt, schema, options)
+    reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load([escape_glob(p) for p in paths])
+    return reader.load(files)
 
 
-def _read_strictly(
-    spark: SparkSession, paths: list[str], fmt: str, schema: StructType | str, options: Mapping[str, str]
+def read_strictly(
+    reader: DataFrameReader | DataStreamReader, files: list[str] | str, fmt: str, schema: StructType | str,
+    options: Mapping[str, str],
 ) -> DataFrame:
     """Text files whose values must fit the schema as they stand.
 
@@ -76,9 +78,8 @@ def _read_strictly(
     want = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     decimals = {f.name: f.dataType for f in want.fields if isinstance(f.dataType, DecimalType)}
     as_text = StructType([StructField(f.name, StringType()) if f.name in decimals else f for f in want.fields])
-    files = [escape_glob(p) for p in paths]
     if fmt == "csv":
-        rows = spark.read.format(fmt).options(**options).schema(as_text).load(files)
+        rows = reader.format(fmt).options(**options).schema(as_text).load(files)
     else:
         value, json = F.col("value"), F.parse_json("value")
         kind = lambda name: F.schema_of_variant(F.variant_get(json, f"$['{name}']", "variant"))
@@ -88,7 +89,9 @@ def _read_strictly(
             fits &= F.coalesce(kind(name), F.lit("VOID")).isin("STRING", "VOID")
         failed = F.raise_error(F.concat(F.lit("not an object with the declared types: "), F.substring(value, 1, 200)))
         checked = F.when(F.coalesce(fits, F.lit(False)), value).otherwise(failed.cast("string"))
-        lines = spark.read.text(files).where(F.trim(value) != "")
+        # Only options about which files to read mean the same for lines of text.
+        chosen = {k: v for k, v in options.items() if k in ("encoding", "lineSep", "pathGlobFilter", "maxFileAge", "maxFilesPerTrigger")}
+        lines = reader.format("text").options(**chosen).load(files).where(F.trim(value) != "")
         rows = lines.select(F.from_json(checked, as_text, dict(options)).alias("row"))
         rows = rows.select(*(F.col("row")[f.name].alias(f.name) for f in want.fields))
     return rows.withColumns({name: _exact_decimal(name, kind) for name, kind in decimals.items()}) if decimals else rows
@@ -127,6 +130,7 @@ def load_table(
     """
     m = normalize_mode(mode)
     parts = list(partition_by)
+    finish_replacement(spark, table)
     if m == "errorifexists" and spark.catalog.tableExists(table):
         raise LoadError(f"table {table} already exists; pass mode='append' or mode='overwrite'")
 
@@ -215,10 +219,15 @@ def register_table(
 
     An unpartitioned table with the same columns is repointed with one
     ``ALTER TABLE ... SET LOCATION``, so readers see the old rows or the new,
-    never no table.  Otherwise the old entry (external, so its files stay) is
-    dropped and created again.
+    never no table.  Otherwise see :func:`replace_entry`.
     """
     t = quote_ident(table)
+
+    def create(name: str) -> None:
+        create_entry(spark, name, location, schema, parts)
+        if parts:
+            spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
+
     if replace:
         ensure_replaceable(spark, table)
         current = spark.table(table).schema
@@ -228,12 +237,43 @@ def register_table(
             spark.sql(f"ALTER TABLE {t} SET LOCATION '{sql_string(location)}'")
             spark.catalog.refreshTable(table)
             return
-        spark.sql(f"DROP TABLE {t}")
+        replace_entry(spark, table, create)
+    else:
+        create(table)
+
+
+def create_entry(spark: SparkSession, table: str, location: str, schema: StructType, parts: list[str]) -> None:
+    """An external Parquet table over ``location``; its partitions, if any, are still to be added."""
     cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    ddl = f"CREATE TABLE {t} ({cols}) USING parquet"
+    ddl = f"CREATE TABLE {quote_ident(table)} ({cols}) USING parquet"
     if parts:
         ddl += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in parts) + ")"
-    ddl += f" LOCATION '{sql_string(location)}'"
-    spark.sql(ddl)
-    if parts:
-        spark.sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
+    spark.sql(f"{ddl} LOCATION '{sql_string(location)}'")
+
+
+def replace_entry(spark: SparkSession, table: str, create: Callable[[str], None]) -> None:
+    """Let a new catalog entry take the place of an external table, whose files stay.
+
+    ``create`` makes the new entry, complete, under the name it is given; the two then change names.
+    If a run stops between these two steps, :func:`finish_replacement` completes them.
+    """
+    db, name = split_table_name(spark, table)
+    entry = lambda role: f"{quote_ident(db)}.{quote_ident(f'{name}__{role}')}"
+    mark = uuid.uuid4().hex[:8]
+    create(f"{db}.{name}__next_{mark}")
+    spark.sql(f"ALTER TABLE {quote_ident(table)} RENAME TO {entry(f'old_{mark}')}")
+    spark.sql(f"ALTER TABLE {entry(f'next_{mark}')} RENAME TO {quote_ident(db)}.{quote_ident(name)}")
+    spark.sql(f"DROP TABLE {entry(f'old_{mark}')}")
+
+
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Give a table its name back if a run was stopped while replacing its catalog entry."""
+    if spark.catalog.tableExists(table):
+        return
+    db, name = split_table_name(spark, table)
+    found = {t.name for t in spark.catalog.listTables(db, f"{name}__*")} if spark.catalog.databaseExists(db) else set()
+    for old in sorted(n for n in found if n.startswith(f"{name}__old_")):
+        new = old.replace("__old_", "__next_")
+        if new in found:
+            spark.sql(f"ALTER TABLE {quote_ident(db)}.{quote_ident(new)} RENAME TO {quote_ident(db)}.{quote_ident(name)}")
+            return

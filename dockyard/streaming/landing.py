@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dockyard.sources.formats import NULL_MARKER, read_options
+from dockyard.sources.formats import NULL_MARKER, TEXT_FORMATS, read_options
+from dockyard.sources.load import read_strictly
 
 # Spark leaves out files a week older than the newest one by default; a landed file counts whatever its time.
 ANY_AGE = "36500d"
@@ -31,17 +32,13 @@ def landing_stream(
     max_files_per_trigger: int | None = None,
     null_marker: str = NULL_MARKER,
 ) -> DataFrame:
-    """A streaming DataFrame over files landing in ``landing``."""
-    reader = (
-        spark.readStream.format(format)
-        .schema(schema)
-        .options(**read_options(format, null_marker=null_marker))
-        .option("pathGlobFilter", glob)
-        .option("maxFileAge", ANY_AGE)
-    )
+    """A streaming DataFrame over files landing in ``landing``; text must fit the schema as strictly as in loads."""
+    options = read_options(format, null_marker=null_marker) | {"pathGlobFilter": glob, "maxFileAge": ANY_AGE}
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing)
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    if format in TEXT_FORMATS:
+        return read_strictly(spark.readStream, landing, format, schema, options)
+    return spark.readStream.format(format).schema(schema).options(**options).load(landing)
 
 
 def append_stream(

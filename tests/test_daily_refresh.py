@@ -6,6 +6,8 @@ import datetime as _dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from dockyard import schemas
 from dockyard.jobs import daily_refresh
 from dockyard.jobs.daily_refresh import exported_daily_trips, refresh_daily_trips
@@ -40,17 +42,28 @@ def test_only_changed_days_are_rewritten(spark, scratch, database, monkeypatch):
     # Trip 1 closes, an older version and a copy of trip 2 arrive, and trip 3 turns out to have begun on day 4.
     land(landing, "b.csv", [(1, at(1), at(1, 9), "1.25", at(5)), (2, at(2), None, None, at(1)),
                             (2, at(2), at(2, 9), "2.50", at(2)), (3, at(4), None, None, at(5))])
-    with monkeypatch.context() as patch:  # a run broken off before its files count as loaded
-        patch.setattr(daily_refresh, "commit_staged", lambda *_: 1 / 0)
-        try:
-            refresh(2)
-        except ZeroDivisionError:
-            pass
-    refresh(2)
+    for step in ("commit_staged", "_export_days"):  # runs broken off before the last two steps have exported nothing
+        with monkeypatch.context() as patch:
+            patch.setattr(daily_refresh, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                refresh(2)
+        assert day_files(export) == before
+    assert refresh(2) == 3
     assert result() == [(d(1), 1, 0, Decimal("1.25"), 2), (d(2), 1, 0, Decimal("2.50"), 1), (d(4), 1, 1, Decimal(0), 2)]
     after = day_files(export)
     assert after["trip_date=2025-03-02"] == before["trip_date=2025-03-02"]
     assert after["trip_date=2025-03-01"] != before["trip_date=2025-03-01"]
 
     assert refresh(3) == 0
+    land(landing, "no-rows.csv", [])
+    assert refresh(4) == 0
     assert day_files(export) == after
+    land(landing, "c.csv", [(9, at(1), at(1, 9), "1.00", at(6))])
+    assert refresh(5) == 1
+    assert result()[0] == (d(1), 2, 0, Decimal("2.25"), 5)
+
+
+def test_a_first_file_without_rows(spark, scratch, database):
+    land(f"{scratch}/in", "a.csv", [])
+    assert refresh_daily_trips(spark, f"{scratch}/in", f"{database}.trips", f"{scratch}/c", f"{scratch}/e", run=1) == 0
+    assert exported_daily_trips(spark, f"{scratch}/e").count() == 0
