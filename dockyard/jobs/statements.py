@@ -104,6 +104,24 @@ def sql_script_with_settings(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_script(spark, write_script(spark, script, ws.path("scripts", "model_trips")), database=ws.database)
 
 
+# Trips per day, loaded in two overlapping parts; each part replaces the months it has days for.
+SQL_SCRIPT_PARTITION_RELOAD_SQL = """
+SELECT CAST(start_time AS DATE) AS trip_date, COUNT(DISTINCT trip_id) AS n_trips,
+       CASE WHEN start_time >= TIMESTAMP '2025-06-01' THEN '2025-06-15' ELSE '2025-03-01' END AS loaded_from,
+       strftime(start_time, '%Y-%m') AS trip_month
+FROM trips WHERE start_time >= TIMESTAMP '2025-03-01' AND start_time < TIMESTAMP '2025-09-01'
+ AND NOT (start_time >= TIMESTAMP '2025-06-01' AND start_time < TIMESTAMP '2025-06-15') GROUP BY ALL
+"""
+
+
+def sql_script_partition_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips per month, from a script that changes its settings and loads some months again."""
+    ws = work_space(spark, "sql_script_partition_reload")
+    attach_feeds(spark, ws, source_dir, ("trips",))
+    script = resources.files("dockyard.sql").joinpath("monthly_reload.sql").read_text(encoding="utf-8")
+    return run_script(spark, write_script(spark, script, ws.path("scripts", "monthly_reload")), database=ws.database)
+
+
 STOP_ON_FAILURE_STATEMENTS = [
     "CREATE TABLE s1 USING parquet AS SELECT COUNT(*) AS n_rows FROM trips",
     "SELECT * FROM trips_that_do_not_exist",

@@ -116,6 +116,12 @@ def _merge_partitioned(
     write(merged)
     filled = {r[0] for r in spark.read.schema(merged.schema).parquet(target).select(part).distinct().collect()}
 
+    replace_partitions(spark, table, target, part, touched, filled)
+    return spark.table(table)
+
+
+def replace_partitions(spark: SparkSession, table: str, target: str, part: str, touched: Sequence, filled: set) -> None:
+    """Point the ``touched`` partitions of a table at their new rows under ``target``; those not ``filled`` have none."""
     t = quote_ident(table)
     spec = lambda value: f"PARTITION ({quote_ident(part)} = '{sql_string(str(value))}')"
     place = lambda value: f"LOCATION '{sql_string(f'{target}/{part}={value}')}'"
@@ -127,4 +133,3 @@ def _merge_partitioned(
         if str(value) in present:
             spark.sql(f"ALTER TABLE {t} {spec(value)} SET {place(value)}" if value in filled else f"ALTER TABLE {t} DROP {spec(value)}")
     spark.catalog.refreshTable(table)
-    return spark.table(table)

@@ -4,8 +4,8 @@
 views earlier ones made.  It stops at the first failure with a
 :class:`StatementError` naming the statement, and rolls nothing back.
 
-``run_script`` runs a script file as one Spark SQL compound statement
-(``BEGIN ... END``): Spark's own parser keeps comments and semicolons inside
+``run_script`` runs the statements of a script file between two lines of settings as one Spark SQL
+compound statement (``BEGIN ... END``): Spark's own parser keeps comments and semicolons inside
 literals intact, so no statement splitting is done here.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.errors import ParseException
@@ -84,25 +84,43 @@ def run_script(
     """Run a script (a file path, or the text with ``is_path=False``).
 
     Statements end with ``;``, which the last one may leave out.  The result is
-    the last statement's result.  Settings may come first, one ``SET name=value;``
-    a line: they hold for all statements (``${hiveconf:name}`` stands for a value)
+    the last statement's result.  Lines of settings, ``SET name=value;`` once or more, may stand
+    anywhere: they hold for the statements after them (``${hiveconf:name}`` stands for a value)
     and end with the run, so the result is then computed, and stored in the
-    shared work folder, before they go.
+    shared work folder, before they go.  ``SET`` of a variable that the script declares
+    is a statement like any other.  As in Hive, overwriting a partitioned table replaces only
+    the partitions that rows are written to, unless the statement names them.
     """
     text = read_script(spark, script) if is_path else script
-    settings, text = leading_settings(text)
-    if not text.strip():
-        raise ValueError("empty script")
-    with in_database(spark, database), with_settings(spark, settings):
+    waiting, result, settings = "", None, False
+    with in_database(spark, database), ExitStack() as changed:
+        changed.enter_context(with_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}))
         try:
-            result = _run_compound(spark, text, args)
+            for line, found in setting_lines(text):
+                if found is None:
+                    waiting += line
+                    continue
+                if not _REMARKS.fullmatch(waiting):
+                    try:
+                        result = _run_compound(spark, waiting, args)
+                    except ParseException:  # the line stands inside a literal, a remark or a block
+                        waiting += line
+                        continue
+                waiting, settings = "", True
+                changed.enter_context(with_settings(spark, found))
+            if not _REMARKS.fullmatch(waiting):
+                result = _run_compound(spark, waiting, args)
+            if result is None:
+                raise ValueError("empty script")
             if settings and result.columns:
                 folder = new_run_dir(spark, "script-result")
                 result.write.parquet(folder)
                 result = spark.read.parquet(folder)
             return result
+        except ValueError:
+            raise
         except Exception as exc:
-            raise StatementError(0, text, exc) from exc
+            raise StatementError(0, waiting or text, exc) from exc
 
 
 def _run_compound(spark: SparkSession, text: str, args: Mapping[str, Any] | None) -> DataFrame:
@@ -117,18 +135,21 @@ def _run_compound(spark: SparkSession, text: str, args: Mapping[str, Any] | None
         raise
 
 
-_SETTING = re.compile(r"\s*SET\s+([\w.:-]+)\s*=\s*([^;\r\n]*?)\s*;[ \t]*(?:--[^\n]*)?(?=\r?\n|$)", re.IGNORECASE)
-_REMARK = re.compile(r"\s*(--[^\n]*(?:\n|$)|/\*.*?\*/)", re.DOTALL)
+_SETTING = re.compile(r"SET\s+([\w.:-]+)\s*=\s*([^;\r\n]*?)\s*;", re.IGNORECASE)
+_SETTINGS = re.compile(rf"[ \t]*(?:{_SETTING.pattern}[ \t]*)+(?:--.*)?", re.IGNORECASE)
+_REMARKS = re.compile(r"(?:\s|--[^\n]*(?:\n|$)|/\*(?:[^*]|\*(?!/))*\*/)*")
+_DECLARED = re.compile(r"\bDECLARE\s+(?:OR\s+REPLACE\s+)?(?:VARIABLE\s+)?`?(\w+)", re.IGNORECASE)
 
 
-def leading_settings(text: str) -> tuple[dict[str, str], str]:
-    """(settings, rest) of a script; remarks may stand before and between its settings."""
-    settings, at = {}, 0
-    while found := _SETTING.match(text, at) or _REMARK.match(text, at):
-        if found.re is _SETTING:
-            settings[found[1].removeprefix("hiveconf:")] = found[2]
-        at = found.end()
-    return settings, text[at:]
+def setting_lines(text: str) -> Iterator[tuple[str, dict[str, str] | None]]:
+    """Each line of a script, with the settings it makes if it holds nothing else."""
+    variables = {name.lower() for name in _DECLARED.findall(text)}
+    for line in re.findall(r"[^\n]*\n|[^\n]+", text):
+        found = dict(_SETTING.findall(line)) if _SETTINGS.fullmatch(line.rstrip("\r\n")) else {}
+        if found and not variables & {name.lower() for name in found}:
+            yield line, {name.removeprefix("hiveconf:"): value for name, value in found.items()}
+        else:
+            yield line, None
 
 
 @contextmanager
