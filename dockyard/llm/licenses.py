@@ -37,6 +37,8 @@ NOTICES = {
     "AGPL-3.0": _GNU.format("Affero General Public License", "3"),
     "All rights reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Artistic-1.0": "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+    "Copyright Holder maintains some semblance of artistic control",
     "BSD": _BSD,
     "BSD-2-Clause": "and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE",
     "BSD-3-Clause": f"{_BSD} Redistributions of source code must retain the above copyright notice, this list of conditions and "
@@ -57,7 +59,9 @@ NOTICES = {
     "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
     "to this software to the public domain worldwide.",
     "CC0-1.0 (waiver)": "has waived all copyright and related or neighboring rights to",
+    "CC0-1.0 (text)": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights",
     "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
+    "GFDL": "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",
     "GPL-2.0": _GNU.format("General Public License", "2"),
     "GPL-2.0 (only)": "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
@@ -66,6 +70,8 @@ NOTICES = {
     "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "LGPL-2.1": _GNU.format("Lesser General Public License", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General Public License", "3"),
+    "LGPL-3.0 (text)": "incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the "
+    "additional permissions listed below",
     "MIT": "Released under the MIT License.",
     "MIT (licensed)": "Licensed under the MIT License.",
     "MIT (permission)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -141,7 +147,8 @@ class Notices:
                 for i in members:
                     candidates.update((i, step, w) for w in np.flatnonzero(windows == least[i]).tolist())
         for i, step, window in candidates:
-            part = slice(window * step, (window + 2) * step)
+            # Words put into a notice make it longer than a block, so it may reach out of the window on either side.
+            part = slice(max(0, window - 1) * step, (window + 3) * step)
             held = np.isin(hashes[part], self.sets[i])
             for t in np.unique(text[part][held]).tolist():
                 share = len(np.unique(hashes[part][held & (text[part] == t)])) / len(self.sets[i])
