@@ -1,6 +1,6 @@
 """Document quality from positive and unlabelled examples.
 
-Trusted good documents are the positives; all other documents are unlabelled web text,
+Trusted good documents are the positives; the whole collection is unlabelled web text,
 a mixture of good and bad.  A logistic model over text statistics minimises the
 non-negative unbiased risk
 
@@ -104,16 +104,15 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
 def train_quality_model(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) -> QualityModel:
     """Fit on at most ``sample`` good labelled documents and ``sample`` unlabelled ones.
 
-    Held-out documents (see ``sampling.held_out``) take no part.  A label of 1 marks a
-    trusted positive; every document without a label is unlabelled text.
+    Held-out documents (see ``sampling.held_out``) take no part, and so do those without a doc_id.
+    A label of 1 marks a trusted positive.  All documents together are the unlabelled text, whether
+    they have a label or not, so it doesn't matter how many are labelled.
     """
-    known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
     ids = docs.select("doc_id").where(~held_out(F.col("doc_id")))
-    good = known.where("quality = 1").select("doc_id").distinct()
+    good = labels.where("quality = 1").select("doc_id").distinct()
     positive = ids.join(good, "doc_id", "left_semi")
-    unlabelled = ids.join(known, "doc_id", "left_anti")
     chosen = sample_ids(positive, sample).withColumn("kind", F.lit(1)).unionByName(
-        sample_ids(unlabelled, sample).withColumn("kind", F.lit(0))
+        sample_ids(ids, sample).withColumn("kind", F.lit(0))
     )
     kind, _, rows = training_rows(docs, chosen)
     return fit(rows[kind == 1], rows[kind == 0])
@@ -123,7 +122,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = TH
     """(doc_id, held_out, score, predicted) for every row of ``docs``.
 
     A null text counts as empty and gets the score of a text without words; repeated
-    rows are each scored; columns other than doc_id and text are not read.
+    rows are each scored; a null doc_id gives a null held_out; columns other than doc_id and text are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
