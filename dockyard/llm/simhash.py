@@ -5,8 +5,9 @@ documents are linked if their fingerprints differ in few bits.  To find such pai
 without comparing all, the bits are seen as a ring of equal segments.  If two
 fingerprints differ in at most d of 64 bits, then from some segment on, every chain of
 consecutive segments differs in no more than its proportional share of d.  The first
-segments of that chain must therefore be equal, which gives the bucket to look in, and
-the budgets of longer chains rule out most of a bucket before the full comparison.
+segments of that chain must therefore be equal, and so must one half of the next ones, which
+share a budget of one bit.  Both together give the bucket to look in, and the budgets
+of longer chains rule out most of a bucket before the full comparison.
 """
 
 from __future__ import annotations
@@ -70,6 +71,20 @@ def _rotated(fp: Column, bits: int) -> Column:
     return F.shiftrightunsigned(fp, bits).bitwiseOR(F.shiftleft(fp, 64 - bits)) if bits else fp
 
 
+def equal_bits(distance: int, segments: int) -> list[int]:
+    """Masks of bits from a chain's start on; two fingerprints that keep its budgets are equal in all bits of one mask.
+
+    The first segments have no budget.  The next ones may differ in one bit, which leaves one half of them equal.
+    """
+    longest = lambda budget: max((c for c in range(segments + 1) if c * distance // segments <= budget), default=0) * (64 // segments)
+    exact, single = longest(0), longest(1)
+    middle = (exact + single) // 2
+    span = lambda a, b: (1 << b) - (1 << a)
+    halves = [span(exact, middle), span(middle, single)] if exact < middle else [0]
+    masks = [span(0, exact) | half for half in halves]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]  # as signed numbers
+
+
 def within_distance(a: np.ndarray, b: np.ndarray, start: np.ndarray, distance: int, segments: int) -> np.ndarray:
     """Pairs that keep every chain budget from segment ``start`` on, the last of which is the whole ring."""
     width = 64 // segments
@@ -120,14 +135,12 @@ def simhash_groups(
     """
     rows = written(fingerprints(docs, shingle_words), "fingerprints")
     distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
-    width = 64 // segments
-    exact = max(c for c in range(1, segments + 1) if c * distance // segments == 0) * width
     chains = F.array(*(
-        F.struct(F.lit(i).alias("start"), _rotated(F.col("fp"), i * width).bitwiseAND(F.lit((1 << exact) - 1)).alias("head"))
-        for i in range(segments)
+        F.struct(F.lit(i).alias("start"), F.lit(j).alias("half"), _rotated(F.col("fp"), i * (64 // segments)).bitwiseAND(F.lit(bits)).alias("head"))
+        for i in range(segments) for j, bits in enumerate(equal_bits(distance, segments))
     ))
     buckets = distinct.where("doc_id is not null").select("fp", "doc_id", F.inline(chains))
-    links = in_bounded_groups(buckets, ["start", "head"], "fp").mapInArrow(_links(distance, segments), "a long, b long")
+    links = in_bounded_groups(buckets, ["start", "half", "head"], "fp").mapInArrow(_links(distance, segments), "a long, b long")
     linked = components(links, "fingerprint-links")
     groups = written(
         distinct.join(linked, distinct.doc_id == linked.node, "left").select(

@@ -21,7 +21,7 @@ from dockyard.llm.line_dedup import remove_repeated_lines
 from dockyard.llm.packing import pack_documents, packing_plan
 from dockyard.llm.passages import remove_copied_passages
 from dockyard.llm.sentencepiece_codec import Codec, decode_ids, encode_texts
-from dockyard.llm.simhash import keep_one_per_group, simhash_groups
+from dockyard.llm.simhash import equal_bits, keep_one_per_group, simhash_groups, within_distance
 from dockyard.llm.token_counts import count_tokens, stored_counts
 from dockyard.llm.word_ids import tokenizer_path
 from dockyard.llm.words import text_slices
@@ -66,6 +66,22 @@ def test_simhash_groups(docs, rows, empty):
     assert simhash_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize(("distance", "segments"), [(0, 16), (1, 16), (3, 16), (3, 8), (5, 16), (20, 16), (40, 16), (63, 64)])
+def test_fingerprints_in_distance_share_a_bucket(distance, segments):
+    rng = np.random.default_rng(distance)
+    masks = [m % (1 << 64) for m in equal_bits(distance, segments)]
+    width = 64 // segments
+    a = rng.integers(0, 1 << 63, 300).astype(np.uint64)
+    flips = [sum(1 << int(b) for b in rng.choice(64, rng.integers(0, distance + 1), False)) for _ in a]
+    b = a ^ np.array(flips, np.uint64)
+    found = np.zeros(len(a), bool)
+    for start in range(segments):
+        turned = [(x >> start * width | x << (64 - start * width)) % (1 << 64) for x in flips]
+        shared = np.array([any(not x & m for m in masks) for x in turned])
+        found |= shared & within_distance(a, b, np.full(len(a), start), distance, segments)
+    assert found.all()
+
+
 def test_simhash_links_in_large_buckets(spark, monkeypatch):
     """Fingerprints within chains of few bits, in groups split into many small parts."""
     from dockyard.llm import links, simhash as module
