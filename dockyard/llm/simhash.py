@@ -25,7 +25,7 @@ from dockyard.llm.words import text_slices
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-SEGMENTS = 16
+SEGMENTS = 8
 SEED = 42
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
