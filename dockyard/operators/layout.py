@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
@@ -36,23 +38,39 @@ def n_not_above(value: Column, bounds: Sequence[str], kind: str, *, strict: bool
     return F.aggregate(steps, F.lit(0), further)
 
 
+def rank_among(value: Column, bounds: Sequence) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, a number, date or time; null has none below it."""
+
+    def plain(values: pa.Array) -> np.ndarray:
+        if pa.types.is_temporal(values.type):
+            values = values.cast(pa.int32() if pa.types.is_date32(values.type) else pa.int64())
+        return values.to_numpy(zero_copy_only=False)
+
+    @F.arrow_udf("long")
+    def rank(values: pa.Array) -> pa.Array:
+        ranks, known = np.zeros(len(values), np.int64), values.is_valid().to_numpy(zero_copy_only=False)
+        ranks[known] = np.searchsorted(plain(pa.array(bounds, values.type)), plain(values.drop_null()), side="right")
+        return pa.array(ranks)
+
+    return rank(value)
+
+
 def hilbert_place(x: Column, y: Column, bits: int = BITS) -> Column:
     """Place of the point (x, y) on the Hilbert curve through a square of 2^bits by 2^bits points."""
 
-    def deeper(at: Column, bit: Column) -> Column:
-        # Each quarter holds the curve of the whole, with its axes exchanged or turned round.
-        digit = lambda v: F.call_function("shiftright", v, bit).bitwiseAND(F.lit(1)).bitwiseXOR(at["turned"])
-        exchanged = at["exchanged"] == 1
-        right = F.when(exchanged, digit(y)).otherwise(digit(x))
-        up = F.when(exchanged, digit(x)).otherwise(digit(y))
-        return F.struct(
-            (at["place"] * 4 + (right * 3).bitwiseXOR(up)).alias("place"),
-            at["exchanged"].bitwiseXOR(F.lit(1) - up).alias("exchanged"),
-            at["turned"].bitwiseXOR(right * (F.lit(1) - up)).alias("turned"),
-        )
+    @F.arrow_udf("long")
+    def place(x: pa.Array, y: pa.Array) -> pa.Array:
+        across, along = (v.to_numpy(zero_copy_only=False).astype(np.int64) for v in (x, y))
+        at, exchanged, turned = (np.zeros(len(x), np.int64) for _ in range(3))
+        for bit in reversed(range(bits)):
+            # Each quarter holds the curve of the whole, with its axes exchanged or turned round.
+            first, second = (across >> bit & 1) ^ turned, (along >> bit & 1) ^ turned
+            right, up = np.where(exchanged, second, first), np.where(exchanged, first, second)
+            at = at * 4 + (right * 3 ^ up)
+            exchanged, turned = exchanged ^ (1 - up), turned ^ (right * (1 - up))
+        return pa.array(at)
 
-    start = F.struct(F.lit(0).cast("long").alias("place"), F.lit(0).alias("exchanged"), F.lit(0).alias("turned"))
-    return F.aggregate(F.array(*map(F.lit, reversed(range(bits)))), start, deeper, lambda at: at["place"])
+    return place(x, y)
 
 
 def in_patches(df: DataFrame, columns: tuple[str, str], files: int) -> DataFrame:
@@ -60,16 +78,14 @@ def in_patches(df: DataFrame, columns: tuple[str, str], files: int) -> DataFrame
 
     The columns hold numbers, dates or times; null comes before all values.
     """
-    kinds = [df.schema[c].dataType.simpleString() for c in columns]
     shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
     # Two short lists, whatever the size of the table.
-    found = df.agg(*(
-        F.percentile_approx(quote_ident(c), shares, 10 << BITS).cast("array<string>") for c in columns
-    )).first()
-    x, y = (n_not_above(F.col(quote_ident(c)), found[i] or [], kinds[i]) for i, c in enumerate(columns))
+    found = df.agg(*(F.percentile_approx(quote_ident(c), shares, 10 << BITS) for c in columns)).first()
+    x, y = (rank_among(F.col(quote_ident(c)), found[i] or []) for i, c in enumerate(columns))
+    placed = df.withColumn("__place", hilbert_place(x, y))
     # Rows equal in both columns are told apart by the others, so that they too can be cut anywhere.
     plain = [quote_ident(f.name) for f in df.schema if not isinstance(f.dataType, (MapType, VariantType))]
-    return df.repartitionByRange(files, hilbert_place(x, y), *map(quote_ident, columns), F.xxhash64(*plain))
+    return placed.repartitionByRange(files, "__place", *map(quote_ident, columns), F.xxhash64(*plain)).drop("__place")
 
 
 def compact_table(spark: SparkSession, table: str, columns: tuple[str, str], *, files: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockyard.errors import LoadError
-from dockyard.operators.layout import compact_table, files_per_lookup, hilbert_place, n_not_above
+from dockyard.operators.layout import compact_table, files_per_lookup, hilbert_place, in_patches, n_not_above, rank_among
 from dockyard.sources.load import register_table
 from helpers import assert_same_rows
 
@@ -31,6 +31,23 @@ def test_bounds_are_counted(spark, bounds):
     assert all((r[1], r[2]) == (bisect.bisect_right(bounds, r[0]), bisect.bisect_left(bounds, r[0])) for r in rows.collect())
 
 
+@pytest.mark.parametrize("kind", ["bigint", "double", "decimal(20,3)", "date", "timestamp_ntz", "timestamp"])
+def test_ranks_among_bounds_of_each_type(spark, kind):
+    number = F.col("id") * 7 + (1 << 53) if kind == "bigint" else F.col("id")
+    value = F.date_add(F.lit("1969-12-28"), F.col("id").cast("int")) if kind in ("date", "timestamp_ntz", "timestamp") else number
+    rows = spark.range(12).select(F.when(F.col("id") > 0, value.cast(kind)).alias("v"))
+    bounds = [r["v"] for r in rows.where("v is not null").sort("v").collect()][::3]
+    found = rows.select("v", rank_among(F.col("v"), bounds).alias("rank")).collect()
+    assert [r["rank"] for r in found] == [bisect.bisect_right(bounds, r["v"]) if r["v"] is not None else 0 for r in found]
+
+
+def test_each_row_is_placed_once_per_pass(spark):
+    # Nested in the plan, the steps to a place would be repeated for each bit of it.
+    rows = spark.range(100).select("id", (F.col("id") * 3 % 100).alias("other"))
+    plan = in_patches(rows, ("id", "other"), 4)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rank(") == 2 and "lambdafunction" not in plan
+
+
 def test_compaction_keeps_rows_and_rules_out_files(spark, database, scratch):
     rng = random.Random(5)
     rows = [
