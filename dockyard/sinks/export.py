@@ -25,6 +25,7 @@ from dockyard.sinks.typeguard import refused_columns
 from dockyard.sources.formats import NULL_MARKER, write_options
 from dockyard.sources.load import normalize_mode, spread_by
 
+CSV_ROWS_PER_FILE = 500_000
 SET_ASIDE = "superseded_"
 REPORT_SCHEMA = "table_name string, n_rows bigint"
 _MISSING = r"PATH_NOT_FOUND|does not exist|doesn't exist|TABLE_OR_VIEW_NOT_FOUND"
@@ -59,7 +60,9 @@ def export_table(
     """Write ``df`` to ``sink`` and return the number of rows written.
 
     The default mode refuses an existing destination; ``append`` adds the rows
-    again and ``overwrite`` replaces the destination.
+    again and ``overwrite`` replaces the destination.  A CSV file whose fields may hold
+    line breaks is read by one task, so none gets more than ``CSV_ROWS_PER_FILE`` rows
+    unless the sink's option ``maxRecordsPerFile`` says otherwise.
     """
     m = normalize_mode(mode)
     out = select_columns(df, columns)
@@ -78,7 +81,10 @@ def export_table(
             rows = spread_by(counted, list(sink.partition_by))
             writer = rows.write.format(sink.format).mode(m).options(
                 **write_options(sink.format, null_marker=sink.null_marker, line_sep=sink.line_sep)
-            ).options(**dict(sink.options))
+            )
+            if sink.format == "csv":
+                writer = writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
+            writer = writer.options(**dict(sink.options))
             if sink.partition_by:
                 writer = writer.partitionBy(*sink.partition_by)
             writer.save(sink.path)

@@ -111,3 +111,11 @@ def test_export_tables_stops_at_first_failure(spark, database):
         ("t_a", "exported"), ("t_b", "failed"), ("t_c", "not_run")]
     assert destination_rows(spark, sink.for_table("t_a")) == rows.count()
     assert destination_rows(spark, sink.for_table("t_c")) is None
+
+
+def test_exported_csv_files_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr("dockyard.sinks.export.CSV_ROWS_PER_FILE", 40)
+    sink = Sink.files("csv", f"{scratch}/out")
+    assert export_table(spark.range(100).coalesce(1), sink) == 100
+    back = read_back(spark, sink, "id long")
+    assert back.count() == 100 and len(back.inputFiles()) == 3
