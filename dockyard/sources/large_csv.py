@@ -31,36 +31,57 @@ from dockyard.sources.quarantine import fits
 SPLIT_BYTES = 128 << 20
 
 
-def _file_lines(spark: SparkSession, file: str) -> DataFrame:
-    """(line, split): the file's lines in order within each split, which is named by its first byte."""
-    lines = spark.read.option("lineSep", "\n").text(escape_glob(file))
-    return lines.select(F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("split"))
+def _file_lines(spark: SparkSession, *files: str) -> DataFrame:
+    """(line, file, split): the files' lines in order within each split, which is named by its first byte."""
+    lines = spark.read.option("lineSep", "\n").text([escape_glob(f) for f in files])
+    return lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """(split, lines, quotes, blank) of consecutive lines of one split; blank lines between records are none."""
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Array, np.ndarray, np.ndarray]]:
+    """((file, split), lines, quotes, blank) of consecutive lines of one split; blank lines between records are none."""
     for batch in batches:
-        split = batch.column("split").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(split)) + 1).tolist(), len(split)]
+        split, file = batch.column("split").to_numpy(), batch.column("file")
+        other = np.diff(split) != 0
+        if len(split) > 1:
+            other |= pc.not_equal(file[1:], file[:-1]).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(other) + 1).tolist(), len(split)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if a < b:
                 lines = batch.column("line").slice(a, b - a)
                 quotes = pc.count_substring(lines, '"').to_numpy(zero_copy_only=False).astype(np.int64)
                 blank = pc.is_in(lines, pa.array(["", "\r"], lines.type)).to_numpy(zero_copy_only=False)
-                yield int(split[a]), lines, quotes, blank
+                yield (file[a].as_py(), int(split[a])), lines, quotes, blank
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per split: its quotes, and the records that begin in it if it begins outside (0) or inside (1) quotes."""
-    found: dict[int, list[int]] = {}
-    for split, _, quotes, blank in _by_split(batches):
+    """Per split: its quotes, the records that begin in it if it begins outside (0) or inside (1) quotes, and its first line if it begins the file."""
+    found: dict[tuple[str, int], list[int]] = {}
+    heads: dict[tuple[str, int], str] = {}
+    for split, lines, quotes, blank in _by_split(batches):
+        if split not in found and split[1] == 0:
+            heads[split] = lines[0].as_py()
         total = found.setdefault(split, [0, 0, 0])
         inside = (total[0] + np.cumsum(quotes) - quotes) % 2 == 1
         total[0] += int(quotes.sum())
         total[1] += int((~inside & ~blank).sum())
         total[2] += int((inside & ~blank).sum())
-    rows = np.array([[split, *total] for split, total in found.items()], np.int64).reshape(-1, 4)
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], ["split", "quotes", "outside", "inside"])
+    rows = np.array([[at, *total] for (_, at), total in found.items()], np.int64).reshape(-1, 4)
+    files, first = pa.array([file for file, _ in found], pa.string()), pa.array([heads.get(split) for split in found], pa.string())
+    yield pa.RecordBatch.from_arrays([files, *(pa.array(c) for c in rows.T), first], ["file", "split", "quotes", "outside", "inside", "head"])
+
+
+def _states(lines: DataFrame) -> tuple[dict[tuple[str, int], tuple[int, int]], bool, dict[str, str]]:
+    """(what :func:`split_states` tells of each file's splits, whether a record crosses splits, {file: first line})."""
+    counts: dict[str, list[tuple[int, int, int, int]]] = {}
+    heads, states, crossing = {}, {}, False
+    for file, *count, head in lines.mapInArrow(_count, "file string, split long, quotes long, outside long, inside long, head string").collect():  # one row per split
+        counts.setdefault(file, []).append(tuple(count))
+        heads |= {file: head} if head is not None else {}
+    for file, found in counts.items():
+        own, crosses = split_states(found)
+        states |= {(file, split): state for split, state in own.items()}
+        crossing |= crosses
+    return states, crossing, heads
 
 
 def split_states(counts: list[tuple[int, int, int, int]]) -> tuple[dict[int, tuple[int, int]], bool]:
@@ -76,19 +97,20 @@ def split_states(counts: list[tuple[int, int, int, int]]) -> tuple[dict[int, tup
     return states, crossing
 
 
-def _join_lines(states: Mapping[int, tuple[int, int]]):
-    """(record_no, split, whole, record): records of each split, and pieces of those that reach beyond it."""
+def _join_lines(states: Mapping[tuple[str, int], tuple[int, int]]):
+    """(record_no, file, split, whole, record): records of each split, and pieces of those that reach beyond it."""
 
-    def made(split: int, numbers: np.ndarray, lines: pa.Array, whole: np.ndarray) -> pa.RecordBatch:
+    def made(split: tuple[str, int], numbers: np.ndarray, lines: pa.Array, whole: np.ndarray) -> pa.RecordBatch:
         first = np.flatnonzero(np.diff(numbers, prepend=numbers[0] - 1))
         lists = pa.ListArray.from_arrays(np.append(first, len(numbers)).astype(np.int32), lines.cast(pa.string()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(numbers[first]), pa.array(np.full(len(first), split)), pa.array(whole[first]), pc.binary_join(lists, "\n")],
-            ["record_no", "split", "whole", "record"],
+            [pa.array(numbers[first]), pa.array([split[0]] * len(first), pa.string()), pa.array(np.full(len(first), split[1])),
+             pa.array(whole[first]), pc.binary_join(lists, "\n")],
+            ["record_no", "file", "split", "whole", "record"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, quotes, number, before = -1, 0, -1, -1
+        at, quotes, number, before = ("", -1), 0, -1, -1
         open_lines: list[pa.Array] = []  # of the record that may go on
 
         def last() -> pa.RecordBatch:
@@ -125,21 +147,49 @@ def _join_lines(states: Mapping[int, tuple[int, int]]):
     return run
 
 
+def _records(lines: DataFrame, states: Mapping[tuple[str, int], tuple[int, int]], crossing: bool) -> DataFrame:
+    """(file, record_no, record) of all records of the files."""
+    found = lines.mapInArrow(_join_lines(states), "record_no long, file string, split long, whole boolean, record string")
+    records = found.where("whole").select("file", "record_no", "record")
+    if crossing:
+        pieces = F.array_sort(F.collect_list(F.struct("split", "record")))
+        joined = F.array_join(F.transform(pieces, lambda p: p["record"]), "\n").alias("record")
+        records = records.unionByName(found.where("NOT whole").groupBy("file", "record_no").agg(joined))
+    return records
+
+
 def numbered_records(spark: SparkSession, file: str) -> DataFrame:
     """(record_no, record): the text of every record of a CSV file; the first one, a header say, is number 0.
 
     How the file is split must not change before the result is used, so use it under the same settings.
     """
     lines = _file_lines(spark, file)
-    counts = lines.mapInArrow(_count, "split long, quotes long, outside long, inside long").collect()  # one row per split
-    states, crossing = split_states([tuple(r) for r in counts])
-    found = lines.mapInArrow(_join_lines(states), "record_no long, split long, whole boolean, record string")
-    records = found.where("whole").select("record_no", "record")
-    if crossing:
-        pieces = F.array_sort(F.collect_list(F.struct("split", "record")))
-        joined = F.array_join(F.transform(pieces, lambda p: p["record"]), "\n").alias("record")
-        records = records.unionByName(found.where("NOT whole").groupBy("record_no").agg(joined))
-    return records
+    states, crossing, _ = _states(lines)
+    return _records(lines, states, crossing).select("record_no", "record")
+
+
+def split_settings(split_bytes: int = SPLIT_BYTES) -> dict[str, str]:
+    """Settings under which files are split alike in every pass, however many executors there are at the time."""
+    return {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.minPartitionNum": "1"}
+
+
+def split_csv_rows(spark: SparkSession, files: list[str], schema: StructType, null_marker: str, file_column: str) -> DataFrame:
+    """Rows of headed CSV files as Spark's strict reader gives them, each file shared by many tasks, with the file's name.
+
+    Use the result under the same :func:`split_settings` as this call.
+    """
+    lines = _file_lines(spark, *files)
+    states, crossing, heads = _states(lines)
+    names = ",".join(schema.names).lower()
+    for file, head in heads.items():
+        if head.removeprefix("\ufeff").rstrip("\r").replace('"', "").lower() != names:
+            raise LoadError(f"{file} doesn't start with the header {','.join(schema.names)}")
+    options = csv_read_options(null_marker=null_marker)
+    for unused in ("header", "enforceSchema"):
+        del options[unused]
+    row = F.from_csv(F.regexp_replace("record", r"\r\z", ""), ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields), options)
+    rows = _records(lines, states, crossing).where("record_no > 0").select(row.alias("row"), F.regexp_extract("file", "[^/]*$", 0).alias(file_column))
+    return rows.select(*(F.col("row")[f.name].alias(f.name) for f in schema.fields), file_column)
 
 
 def load_large_csv(
@@ -180,11 +230,9 @@ def load_large_csv(
         fine = F.col("fields.__misfit").isNull() & fits(value(name), kind)
         return F.when(fine, value(name) if isinstance(kind, StringType) else value(name).try_cast(kind)).otherwise(misfit.cast(kind)).alias(name)
 
-    # The same splits in both passes, however many executors there are at the time.
-    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.minPartitionNum": "1"}
     target = version_dir(spark, table)
     try:
-        with with_settings(spark, settings):
+        with with_settings(spark, split_settings(split_bytes)):
             head = _file_lines(spark, file).where("split = 0").select(fields(F.col("line")).alias("f")).first()
             if head is None or [*head["f"]] != [*want.names, None]:
                 raise LoadError(f"{file} doesn't start with the header {','.join(want.names)}; table {table} left unchanged")

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from dockyard.session import database_location, quote_ident, split_table_name, s
 from dockyard.sources.files import escape_glob, landed_paths
 from dockyard.sources.formats import FILE_FORMATS, NULL_MARKER, TEXT_FORMATS, read_options
 
+LARGE_CSV_BYTES = 128 << 20
 MODES = ("errorifexists", "append", "overwrite")
 
 
@@ -66,6 +68,47 @@ def read_landed(
     return reader.load(files)
 
 
+@contextmanager
+def landed_rows(
+    spark: SparkSession, paths: list[str], *, format: str, schema: StructType | str | None = None, options: Mapping[str, str] | None = None,
+    null_marker: str = NULL_MARKER, multiline: bool = True, file_column: str | None = None,
+) -> Iterator[DataFrame]:
+    """The rows of :func:`read_landed`, to be written within the ``with`` block; ``file_column`` adds the file's name.
+
+    Spark gives a whole CSV file to one task if fields may hold line breaks, so files of more than
+    ``LARGE_CSV_BYTES`` are shared by several tasks here.
+    """
+    from dockyard.plans.sql import with_settings
+    from dockyard.sources.large_csv import split_csv_rows, split_settings
+
+    def read(some: list[str]) -> DataFrame:
+        rows = read_landed(spark, some, format=format, schema=schema, options=options, null_marker=null_marker, multiline=multiline)
+        return rows.select("*", F.col("_metadata.file_name").alias(file_column)) if file_column else rows
+
+    large, rest = [], paths
+    if format.lower() == "csv" and schema is not None and multiline and not options:
+        sizes = spark.read.format("binaryFile").load([escape_glob(p) for p in paths]).select("path", "length").collect()
+        large = sorted(r.path for r in sizes if r.length > LARGE_CSV_BYTES)
+        rest = sorted(r.path for r in sizes if r.length <= LARGE_CSV_BYTES) if large else paths
+    if not large:
+        yield read(rest)
+        return
+    want, decimals = _decimals_as_text(schema)
+    with with_settings(spark, split_settings(LARGE_CSV_BYTES)):
+        name = file_column or "__file"
+        rows = split_csv_rows(spark, large, want, null_marker, name)
+        rows = rows.withColumns({n: _exact_decimal(n, kind) for n, kind in decimals.items()})
+        rows = rows if file_column else rows.drop(name)
+        yield rows.unionByName(read(rest)) if rest else rows
+
+
+def _decimals_as_text(schema: StructType | str) -> tuple[StructType, dict[str, DecimalType]]:
+    """The schema with text in place of decimals, and these."""
+    want = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    decimals = {f.name: f.dataType for f in want.fields if isinstance(f.dataType, DecimalType)}
+    return StructType([StructField(f.name, StringType()) if f.name in decimals else f for f in want.fields]), decimals
+
+
 def read_strictly(
     reader: DataFrameReader | DataStreamReader, files: list[str] | str, fmt: str, schema: StructType | str,
     options: Mapping[str, str],
@@ -76,8 +119,7 @@ def read_strictly(
     field into text, and read a JSON array as several rows.  All of these fail here.
     """
     want = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    decimals = {f.name: f.dataType for f in want.fields if isinstance(f.dataType, DecimalType)}
-    as_text = StructType([StructField(f.name, StringType()) if f.name in decimals else f for f in want.fields])
+    as_text, decimals = _decimals_as_text(want)
     if fmt == "csv":
         rows = reader.format(fmt).options(**options).schema(as_text).load(files)
     else:
@@ -140,25 +182,26 @@ def load_table(
     if not paths:
         raise LoadError(f"no file matching {glob!r} in {path}; table {table} left unchanged")
 
-    df = read_landed(
+    reading = landed_rows(
         spark, paths, format=format, schema=schema, options=options,
         null_marker=null_marker, multiline=multiline,
     )
-    if derived:
-        df = df.withColumns({k: (F.expr(v) if isinstance(v, str) else v) for k, v in derived.items()})
-    missing = [c for c in parts if c not in df.columns]
-    if missing:
-        raise LoadError(f"partition columns {missing} are not columns of the loaded rows")
-
-    try:
-        if m == "append" and spark.catalog.tableExists(table):
-            _append(spark, df, table)
-        else:
-            _write_version(spark, df, table, parts, replace=spark.catalog.tableExists(table))
-    except LoadError:
-        raise
-    except Exception as exc:  # the job failed: target unchanged
-        raise LoadError(f"load of {table} from {path} failed; table left unchanged: {reason(exc, 1500)}") from exc
+    with reading as df:
+        if derived:
+            df = df.withColumns({k: (F.expr(v) if isinstance(v, str) else v) for k, v in derived.items()})
+        missing = [c for c in parts if c not in df.columns]
+        if missing:
+            raise LoadError(f"partition columns {missing} are not columns of the loaded rows")
+
+        try:
+            if m == "append" and spark.catalog.tableExists(table):
+                _append(spark, df, table)
+            else:
+                _write_version(spark, df, table, parts, replace=spark.catalog.tableExists(table))
+        except LoadError:
+            raise
+        except Exception as exc:  # the job failed: target unchanged
+            raise LoadError(f"load of {table} from {path} failed; table left unchanged: {reason(exc, 1500)}") from exc
     return spark.table(table)
 
 
