@@ -32,13 +32,15 @@ from pyspark.sql.types import (
 )
 
 from dockyard.errors import LoadError
+from dockyard.plans.sql import with_settings
 from dockyard.session import database_location, quote_ident, split_table_name, sql_string
 from dockyard.sources.files import landed_names
 from dockyard.sources.formats import NULL_MARKER, TEXT_FORMATS
-from dockyard.sources.load import create_entry, finish_replacement, read_landed, replace_entry
+from dockyard.sources.load import create_entry, finish_replacement, landed_rows, read_landed, replace_entry
 
 KEY_COLUMN = "file_key"
 SOURCE_COLUMN = "source_file"
+OPEN_FILES = 16
 # Each type holds all values of those before it.
 WIDENING = ((ByteType, ShortType, IntegerType, LongType), (FloatType, DoubleType))
 
@@ -73,13 +75,9 @@ def merged_schema(a: StructType, b: StructType) -> StructType:
     return StructType(list(fields.values()))
 
 
-def _landed_rows(
-    spark: SparkSession, paths: list[str], format: str, schema: StructType | str | None, null_marker: str
-) -> list[DataFrame]:
+def _file_rows(spark: SparkSession, paths: list[str], format: str, null_marker: str) -> list[DataFrame]:
     """The files' rows: one DataFrame if one schema suits them all, otherwise one for each schema found."""
-    read = lambda some: read_landed(spark, some, format=format, schema=schema, null_marker=null_marker)
-    if format in TEXT_FORMATS or schema is not None:
-        return [read(paths)]
+    read = lambda some: read_landed(spark, some, format=format, null_marker=null_marker).select("*", F.col("_metadata.file_name").alias(SOURCE_COLUMN))
     try:
         return [read(paths)]
     except Exception as exc:
@@ -133,21 +131,34 @@ def stage_new_files(
     folder = f"{database_location(spark, db)}/_increments/{name}/load-{uuid.uuid4().hex}"
     if not new:
         return StagedLoad(table, folder, (), StructType([]))
-    parts = _landed_rows(spark, [p for p, _ in new], format, schema, null_marker)
-    held = StructType([f for f in spark.table(table).schema.fields if f.name not in (KEY_COLUMN, SOURCE_COLUMN)]) if done else StructType([])
-    want = reduce(merged_schema, (p.schema for p in parts), held)
-    if clash := {KEY_COLUMN, SOURCE_COLUMN} & {f.name.lower() for f in want.fields}:
-        raise LoadError(f"landed files have columns {sorted(clash)}, which the table keeps for itself")
+    paths = [p for p, _ in new]
+    if format in TEXT_FORMATS or schema is not None:
+        with landed_rows(spark, paths, format=format, schema=schema, null_marker=null_marker, file_column=SOURCE_COLUMN) as rows:
+            kinds = _write_by_file(spark, [rows], table, folder, held=bool(done))
+    else:
+        kinds = _write_by_file(spark, _file_rows(spark, paths, format, null_marker), table, folder, held=bool(done))
+    return StagedLoad(table, folder, tuple(n for _, n in new), kinds)
+
+
+def _write_by_file(spark: SparkSession, parts: list[DataFrame], table: str, folder: str, *, held: bool) -> StructType:
+    """Write rows, in types that also suit the table's rows if it holds any, to one folder per file; returns their schema."""
+    data = lambda schema: StructType([f for f in schema.fields if f.name not in (KEY_COLUMN, SOURCE_COLUMN)])
+    for part in parts:
+        if clash := [c for c in part.columns if c.lower() == KEY_COLUMN] + [c for c in part.columns if c.lower() == SOURCE_COLUMN][1:]:
+            raise LoadError(f"landed files have columns {sorted(clash)}, which the table keeps for itself")
+    want = reduce(merged_schema, (data(p.schema) for p in parts), data(spark.table(table).schema) if held else StructType([]))
 
     def typed(rows: DataFrame) -> DataFrame:
         own = {c.lower(): c for c in rows.columns}
         columns = [F.col(quote_ident(own[f.name.lower()])).cast(f.dataType).alias(f.name) for f in want.fields if f.name.lower() in own]
-        return rows.select(*columns, F.col("_metadata.file_name").alias(SOURCE_COLUMN))
+        return rows.select(*columns, SOURCE_COLUMN)
 
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(typed, parts))
     rows = rows.withColumn(KEY_COLUMN, F.sha2(F.col(SOURCE_COLUMN), 256))
-    rows.write.mode("errorifexists").partitionBy(KEY_COLUMN).parquet(folder)
-    return StagedLoad(table, folder, tuple(n for _, n in new), rows.schema)
+    # Each file's writer stays open, so that a task needn't sort its rows by file.
+    with with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        rows.write.mode("errorifexists").partitionBy(KEY_COLUMN).parquet(folder)
+    return rows.schema
 
 
 def _add_partitions(spark: SparkSession, table: str, folders: dict[str, str]) -> None:
