@@ -29,6 +29,8 @@ from dockyard.sources.load import ensure_replaceable, normalize_mode, register_t
 from dockyard.sources.quarantine import fits
 
 SPLIT_BYTES = 128 << 20
+LEAST_SPLIT_BYTES = 1 << 20
+TASKS = 200
 
 
 def _file_lines(spark: SparkSession, *files: str) -> DataFrame:
@@ -168,6 +170,11 @@ def numbered_records(spark: SparkSession, file: str) -> DataFrame:
     return _records(lines, states, crossing).select("record_no", "record")
 
 
+def shared_split_bytes(file_bytes: int) -> int:
+    """Size of the splits of one file: about ``TASKS`` of them, but neither tiny ones nor any above ``SPLIT_BYTES``."""
+    return min(SPLIT_BYTES, max(LEAST_SPLIT_BYTES, -(-file_bytes // TASKS)))
+
+
 def split_settings(split_bytes: int = SPLIT_BYTES) -> dict[str, str]:
     """Settings under which files are split alike in every pass, however many executors there are at the time."""
     return {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.minPartitionNum": "1"}
@@ -201,10 +208,11 @@ def load_large_csv(
     number_column: str = "record_no",
     null_marker: str = NULL_MARKER,
     mode: str | None = "errorifexists",
-    split_bytes: int = SPLIT_BYTES,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Load one headed CSV file into ``table``, each task reading about ``split_bytes`` of it.
 
+    Without ``split_bytes``, the size of the file decides (see :func:`shared_split_bytes`).
     ``number_column`` tells each record's place in the file, from 1 after the header.  A record that
     doesn't fit the schema, a wrong header or an unfinished field fails the load and leaves the table as it
     was.  Quotes may only stand in quoted fields.  ``mode`` is errorifexists or overwrite.
@@ -232,6 +240,9 @@ def load_large_csv(
 
     target = version_dir(spark, table)
     try:
+        if split_bytes is None:
+            listed = spark.read.format("binaryFile").load(escape_glob(file)).select("length").first()
+            split_bytes = shared_split_bytes(listed["length"])
         with with_settings(spark, split_settings(split_bytes)):
             head = _file_lines(spark, file).where("split = 0").select(fields(F.col("line")).alias("f")).first()
             if head is None or [*head["f"]] != [*want.names, None]:

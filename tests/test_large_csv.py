@@ -9,7 +9,7 @@ import pytest
 from helpers import write_file
 
 from dockyard import LoadError
-from dockyard.sources.large_csv import load_large_csv, split_states
+from dockyard.sources.large_csv import SPLIT_BYTES, load_large_csv, shared_split_bytes, split_states
 
 DDL = "id bigint, label string, amount decimal(9,2), note string"
 
@@ -42,6 +42,15 @@ def test_same_records_however_it_is_split(spark, database, scratch, split_bytes,
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
+def test_the_size_of_the_file_decides_how_it_is_shared(spark, database, scratch):
+    rows = [(i, "made up " * 20, None, "end") for i in range(20_000)]
+    write_file(f"{scratch}/in/big.csv", as_csv(rows))
+    table = load_large_csv(spark, f"{scratch}/in/big.csv", f"{database}.shared", schema=DDL, null_marker="NIL")
+    assert len(table.inputFiles()) >= 3
+    assert [r["record_no"] for r in table.where("record_no != id + 1 OR record_no IN (1, 20000)").orderBy("record_no").collect()] == [1, 20_000]
+    assert [shared_split_bytes(mb << 20) >> 20 for mb in (0, 50, 2_000, 1_000_000)] == [1, 1, 10, SPLIT_BYTES >> 20]
+
+
 def test_a_field_longer_than_several_splits(spark, database, scratch):
     rows = [(1, "a\n" * 300, None, "end"), (2, "", "1.00", "end"), (3, None, None, '')]
     write_file(f"{scratch}/in/long.csv", as_csv(rows).replace(b"end\n3,NIL,NIL,", b'end\n\n\n3,NIL,NIL,""'))
